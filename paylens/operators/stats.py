@@ -43,8 +43,11 @@ def lower_median(df: DataFrame, groups: Sequence[str], value: str,
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*g, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    # The task index is stored once, so every later branch reads the same assignment.
+    shared_dir(spark)
     ranged = (counts.repartitionByRange(parts, *[F.col(c) for c in g], F.col("_v"))
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     # Running count inside each (task, group) slice; a slice never exceeds one task.
     local = ranged.withColumn(
         "_cum", F.sum("_c").over(Window.partitionBy("_pid", *g).orderBy("_v")
