@@ -36,12 +36,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return v.normalize()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -51,9 +47,25 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    if isinstance(v, float):
+        return (False, "nan" if math.isnan(v) else f"{v:.5g}")
+    return (v is None, str(v))
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=0.0)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -67,9 +79,8 @@ def diff(spark_result, duck_result, limit: int = 5) -> str | None:
     if [c.lower() for c in scols] != [c.lower() for c in dcols]:
         return f"columns differ: {scols} vs {dcols}"
     a, b = normalized(srows), normalized(drows)
-    if a == b:
+    if len(a) == len(b) and all(len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y))
+                                for x, y in zip(a, b)):
         return None
-    sa, sb = pd.Series(a).value_counts(), pd.Series(b).value_counts()
-    only_a = [r for r in sa.index if sa[r] != sb.get(r, 0)][:limit]
-    only_b = [r for r in sb.index if sb[r] != sa.get(r, 0)][:limit]
-    return (f"rows {len(a)} vs {len(b)}\n spark-only: {only_a}\n duckdb-only: {only_b}")
+    bad = [(x, y) for x, y in zip(a, b) if not all(_same(p, q) for p, q in zip(x, y))][:limit]
+    return f"rows {len(a)} vs {len(b)}; first differing pairs (spark, duckdb): {bad}"
