@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import base_units_to_decimal, broadcast_if_small, contains_ci, distinct_by_key
+from paylens.functions import base_units_to_decimal, contains_ci, distinct_rows
 from paylens.operators.movements import current_payments
 from paylens.rules import DEFAULT_RULES, SETTLED_STATUSES, Rules
 
@@ -14,8 +14,8 @@ LIST_SEPARATOR = ", "
 
 
 def distinct_documents(chain_txns: DataFrame) -> DataFrame:
-    """One row per document: rows with equal ``_id`` are copies."""
-    return distinct_by_key(chain_txns, "_id")
+    """One row per document: rows with equal ``_id`` are copies, so exact repeats go."""
+    return distinct_rows(chain_txns)
 
 
 def mark_topups(addresses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +37,7 @@ def keep_confirmed(chain_txns: DataFrame, rules: Rules = DEFAULT_RULES,
 def attach_addresses(transactions: DataFrame, addresses: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Left join of each transfer to its address's top-up mark (NULL when unmatched)."""
-    marks = broadcast_if_small(
+    marks = (
         mark_topups(addresses, rules).select(F.col("id").alias("_addr_id"), "topup_mark"))
     return (transactions.join(marks, F.col("addressId") == F.col("_addr_id"), "left")
             .drop("_addr_id"))

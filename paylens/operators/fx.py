@@ -4,6 +4,11 @@ A usable rate is a row with the base currency, the exact target currency, the ex
 day, and a non-NULL inverse amount. Conversion is a single equi-join on (currency,
 day) against the usable rates grouped by key, so a key held by two usable rows is
 detected and fails the job only when a fact row actually hits it.
+
+The grouped rates hold one row per currency and day. The join carries no broadcast
+hint: Spark broadcasts the side when its estimated size, and under adaptive execution
+its measured size, is below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
+plans a sort-merge join, so a rates table of any size stays correct.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from paylens.functions import broadcast_if_small, day_of
+from paylens.functions import day_of
 from paylens.rules import DEFAULT_RULES
 
 DUPLICATE_RATE_MESSAGE = "two usable rates for one currency and day"
@@ -45,7 +50,7 @@ def attach_daily_rate(df: DataFrame, fx_rates: DataFrame, currency: str, ts: str
 
     No usable row gives NULL; a key with two usable rows raises when a row matches it.
     """
-    rates = broadcast_if_small(usable_rates(fx_rates, base))
+    rates = (usable_rates(fx_rates, base))
     joined = df.join(
         rates,
         (F.col(currency) == F.col("_fx_currency")) & (day_of(F.col(ts)) == F.col("_fx_day")),
@@ -116,7 +121,7 @@ def asof_rate_table(fx_rates: DataFrame, max_age_days: int = 7,
 def convert_asof(df: DataFrame, fx_rates: DataFrame, amount: str, currency: str, ts: str,
                  max_age_days: int = 7, base: str = DEFAULT_RULES.base_currency) -> DataFrame:
     """Add ``rate_day`` and ``amount_gbp`` from the latest usable rate on or before the day."""
-    table = broadcast_if_small(asof_rate_table(fx_rates, max_age_days, base))
+    table = (asof_rate_table(fx_rates, max_age_days, base))
     joined = df.join(
         table,
         (F.col(currency) == F.col("_fx_currency")) & (day_of(F.col(ts)) == F.col("_fx_day")),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import broadcast_if_small, distinct_by_key, remarks_field
+from paylens.functions import distinct_rows, remarks_field
 from paylens.operators import fx
 from paylens.rules import (
     COST_TYPES,
@@ -35,8 +35,12 @@ def entry_type() -> Column:
 
 
 def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """One row per entry: rows with equal ``id`` are copies."""
-    return distinct_by_key(ledger, "id")
+    """One row per entry, exact repeats removed.
+
+    Rows with equal ``id`` are copies, so whole-row de-duplication gives one row per
+    id; it plans as a hash aggregation with map-side combining.
+    """
+    return distinct_rows(ledger)
 
 
 def scope_condition(rules: Rules = DEFAULT_RULES) -> Column:
@@ -97,7 +101,7 @@ def parse_adjustments(ledger: DataFrame, merchants: DataFrame,
         "paymentid": remarks_field(remarks, 5, d),
     })
     parsed = parsed.withColumn("merchantid", F.coalesce(F.col("merchantid"), F.col("_remarks_merchant")))
-    names = broadcast_if_small(merchants.select(F.col("id").alias("_mid"),
+    names = (merchants.select(F.col("id").alias("_mid"),
                                                 F.col("merchantname").alias("merchantname")))
     key = F.when(F.col("pl_type").isNotNull(), F.col("_remarks_merchant"))
     return (parsed.join(names, key == F.col("_mid"), "left")

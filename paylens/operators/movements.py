@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import day_of, distinct_by_key, latest_per_key
+from paylens.functions import day_of, distinct_rows, latest_per_key
 from paylens.rules import DEFAULT_RULES, FULL_PAID_STATUSES, Rules
 
 MOVEMENT_COLUMNS = [
@@ -82,10 +82,10 @@ def normalize_settlements(settlements: DataFrame, rules: Rules = DEFAULT_RULES)
 
     The id is the settlement's ``transactionid`` (the id ledger entries use), the type
     is 'settlement', the method is '' and the status is the lower-cased internal
-    status. Rows with equal ``id`` are copies and count once; the prefix filter runs
-    first so that it reaches the scan.
+    status. Rows with equal ``id`` are copies and count once (exact repeats are
+    removed); the prefix filter runs first so that it reaches the scan.
     """
-    kept = distinct_by_key(keep_merchant_prefix(settlements, rules.merchant_prefix), "id")
+    kept = distinct_rows(keep_merchant_prefix(settlements, rules.merchant_prefix))
     amount = F.col("amount").cast("double")
     return kept.select(
         F.col("transactionid").alias("id"), "createdat",

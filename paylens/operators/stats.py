@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from paylens.functions import broadcast_if_small
 from paylens.session import shared_dir
 
 
@@ -71,7 +70,7 @@ def median_absolute_deviation(df: DataFrame, groups: Sequence[str], value: str)
     g = list(groups)
     med = lower_median(df, g, value)
     dev = (df.filter(F.col(value).isNotNull())
-           .join(broadcast_if_small(med.select(*g, "median")), g, "inner")
+           .join((med.select(*g, "median")), g, "inner")
            .select(*g, F.abs(F.col(value) - F.col("median")).alias("_dev")))
     mad = lower_median(dev, g, "_dev", out="mad").drop("n")
     return med.join(mad, g, "inner")
@@ -81,7 +80,7 @@ def robust_outliers(df: DataFrame, groups: Sequence[str], value: str,
                     threshold: float = 10.0) -> DataFrame:
     """Rows whose ``|value - median| / mad`` exceeds ``threshold`` within their group."""
     g = list(groups)
-    stats = broadcast_if_small(median_absolute_deviation(df, g, value).drop("n"))
+    stats = (median_absolute_deviation(df, g, value).drop("n"))
     scored = (df.filter(F.col(value).isNotNull()).join(stats, g, "inner")
               .filter(F.col("mad") > 0)
               .withColumn("score", F.abs(F.col(value) - F.col("median")) / F.col("mad")))

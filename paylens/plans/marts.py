@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import broadcast_if_small, contains_ci
+from paylens.functions import contains_ci
 from paylens.operators import chain, fx, ledger, merchants, movements, revenue
 from paylens.rules import DEFAULT_RULES, Rules
 from paylens.sources import Sources
@@ -72,7 +72,7 @@ def payments_mart(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     summary = chain.chain_summary(src.chain_txns, src.addresses, rules)
     with_tx = moves.join(summary.withColumnRenamed("paymentid", "_tx_pid"),
                          F.col("id") == F.col("_tx_pid"), "left").drop("_tx_pid")
-    dim = broadcast_if_small(
+    dim = (
         merchants.merchant_dimension(src.merchants, src.merchant_routes, src.legal_entities,
                                      src.client_names, rules)
         .withColumnRenamed("merchantid", "_dim_merchant"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from paylens.functions import broadcast_if_small, day_of, first_of_month, seconds_between
-from paylens.functions import distinct_by_key
+from paylens.functions import day_of, first_of_month, seconds_between
+from paylens.functions import distinct_rows
 from paylens.operators import fx, ledger, merchants, movements, revenue
 from paylens.plans.marts import movement_gbp_amounts
 from paylens.rules import DEFAULT_RULES, OPEN_STATUSES, Rules
@@ -41,7 +41,7 @@ def revenue_by_merchant_month(src: Sources, rules: Rules = DEFAULT_RULES) -> Dat
 
 def revenue_by_client_month(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly revenue per standardised client; unknown merchants give a NULL client."""
-    dim = broadcast_if_small(
+    dim = (
         merchants.merchant_clients(src.merchants, src.merchant_routes, src.legal_entities,
                                    src.client_names, rules)
         .select(F.col("merchantid").alias("_mid"), "client", "is_demo"))
@@ -123,7 +123,7 @@ def vendor_payment_volume(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     per_merchant = movement_amounts(src, rules).groupBy("merchantid").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("volume_gbp").alias("_v"))
-    vendors = broadcast_if_small(
+    vendors = (
         src.merchant_routes.filter(F.col("vendor").isNotNull())
         .select(F.col("_sdc_source_key_id").alias("_mid"), "vendor").distinct())
     j = per_merchant.join(vendors, F.col("merchantid") == F.col("_mid"), "left")
@@ -177,7 +177,7 @@ def account_activity_summary(src: Sources) -> DataFrame:
 
 def payment_versions(payments: DataFrame) -> DataFrame:
     """Distinct versions of each payment (rows equal in id and updatedat are copies)."""
-    return distinct_by_key(payments, ["id", "updatedat"])
+    return distinct_rows(payments)
 
 
 def payment_status_transitions(src: Sources) -> DataFrame:
