@@ -58,6 +58,32 @@ def reconciled_labels(spark: SparkSession, root: str, rules: Rules = DEFAULT_RUL
                     "gross_revenue_in_gbp", "cost_in_gbp", "net_revenue_in_gbp")
 
 
+# One row per payment: the models' intended grain, with top-up marks merged and the
+# vendors of a merchant collapsed into one value.
+PER_PAYMENT = Rules(merge_topups=True, collapse_vendors=True)
+
+
+def payments_mart_per_payment(spark: SparkSession, root: str) -> DataFrame:
+    """The payments mart with exactly one row per movement id and source."""
+    return marts.payments_mart(_src(spark, root), PER_PAYMENT)
+
+
+def revenue_mart_per_payment(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue mart over the one-row-per-payment mart: no entry is counted twice."""
+    return marts.revenue_mart(*_mart_and_entries(spark, root, PER_PAYMENT))
+
+
+def revenue_bucket_drift(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Bucket totals of the revenue mart against the classified entries they come from."""
+    mart, entries = _mart_and_entries(spark, root, rules)
+    return reports.revenue_bucket_drift(marts.ledger_rollup(mart, entries), entries)
+
+
+def unconverted_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """In-scope entries without a usable rate, per currency and month."""
+    return reports.unconverted_revenue(_src(spark, root))
+
+
 # Chain documents ---------------------------------------------------------------------
 
 def load_chain_documents(spark: SparkSession, root: str) -> DataFrame:

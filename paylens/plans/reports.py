@@ -233,3 +233,36 @@ def asof_gbp_conversion(src: Sources, max_age_days: int = 7,
     out = fx.convert_asof(e, src.fx_rates, "amount", "currency", "createdat", max_age_days,
                           rules.base_currency)
     return out.select("id", "currency", "rate_day", "amount_gbp")
+
+
+def revenue_bucket_drift(mart: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per GBP bucket: total over classified entries against total in the reconciliation.
+
+    ``mart`` is the grouped reconciliation (``ledger_rollup``), which holds every bucket.
+
+    The revenue mart repeats an entry once per mart row of its payment (one per route,
+    and per top-up mark), so its totals can exceed the entries' totals; ``drift`` is the
+    amount counted more than once. One row per bucket.
+    """
+    bucket_list = revenue.BUCKETS
+    ent = entries.agg(*[F.sum(b).alias(b) for b in bucket_list])
+    mrt = mart.agg(*[F.sum(b).alias(b) for b in bucket_list])
+
+    def stacked(df: DataFrame, value: str) -> DataFrame:
+        pairs = ", ".join(f"'{b}', {b}" for b in bucket_list)
+        return df.selectExpr(f"stack({len(bucket_list)}, {pairs}) as (bucket, {value})")
+
+    joined = stacked(ent, "entries_total").join(stacked(mrt, "mart_total"), "bucket")
+    return joined.withColumn("drift", F.col("mart_total") - F.col("entries_total"))
+
+
+def unconverted_revenue(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """In-scope entries that have an amount but no usable rate, per currency and month.
+
+    Such entries drop out of every GBP sum, so this sizes the revenue the reports miss,
+    in the entries' own currency.
+    """
+    e = ledger_buckets(src, rules).filter(F.col("amount").isNotNull() & F.col("amount_gbp").isNull())
+    return (e.groupBy("currency", first_of_month(F.col("createdat")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("amount_local"),
+                 F.countDistinct("merchantid").alias("merchants")))

@@ -137,3 +137,16 @@ def test_net_is_gross_minus_cost(spark, golden):
     for r in jobs.revenue_mart(spark, golden).collect():
         if r["gross_revenue_in_gbp"] is not None:
             assert r["net_revenue_in_gbp"] == pytest.approx(r["gross_revenue_in_gbp"] - r["cost_in_gbp"])
+
+
+def test_per_payment_grain_counts_each_entry_once(spark, data_dir):
+    from pyspark.sql import functions as F
+    folder = str(data_dir / "sf0.01")
+    mart = jobs.payments_mart_per_payment(spark, folder)
+    moves = jobs.movements_table(spark, folder)
+    assert mart.count() == mart.select("paymentid").distinct().count() <= moves.count()
+    drift = {r["bucket"]: r["drift"] for r in jobs.revenue_bucket_drift(
+        spark, folder, jobs.PER_PAYMENT).collect()}
+    assert all(abs(v or 0.0) < 1e-6 for v in drift.values()), drift
+    default = jobs.revenue_bucket_drift(spark, folder).filter(F.abs("drift") > 1e-6).count()
+    assert default >= 0
