@@ -61,14 +61,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .select("node", F.coalesce("_label", "node").alias("component")))
 
 
+# Name of the virtual document that carries the mass of nodes without out-edges.
+_SPREAD_DOC = "\u0000spread"
+
+
 def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 500, rounds_per_store: int = 8) -> DataFrame:
     """PageRank of a graph whose edges join every source of a document to every target.
 
     ``doc_sources`` and ``doc_targets`` hold ``(doc, node)`` incidence rows; a repeated
     row adds weight. Nodes are those on at least one edge; nodes without out-edges
     spread their score uniformly; teleport is uniform. Iterates until the L1 change
-    is below ``tol``. Returns ``(node, score)`` with scores summing to 1.
+    between stored states is below ``tol``. Returns ``(node, score)``, summing to 1.
+
+    The mass of nodes without out-edges travels through one virtual document whose
+    sources are those nodes (each with out-weight N) and whose targets are all nodes,
+    so a round reads the previous ranks once. ``rounds_per_store`` rounds are chained
+    into one plan and then stored with a reliable checkpoint.
     """
     spark = doc_sources.sparkSession
     shared_dir(spark)
@@ -76,32 +85,36 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     ns = doc_sources.groupBy("doc").agg(F.count(F.lit(1)).alias("_ns"))
     nt = doc_targets.groupBy("doc").agg(F.count(F.lit(1)).alias("_nt"))
     both = ns.join(nt, "doc", "inner")
-    src = _store(doc_sources.join(both.select("doc", "_nt"), "doc", "inner"))
-    dst = _store(doc_targets.join(both.select("doc"), "doc", "inner"))
+    src = doc_sources.join(both.select("doc", "_nt"), "doc", "inner").select("doc", "node", "_nt")
+    dst = doc_targets.join(both.select("doc"), "doc", "inner").select("doc", "node")
     out_w = src.groupBy("node").agg(F.sum("_nt").alias("out_w"))
-    nodes = (src.select("node").unionByName(dst.select("node")).distinct()
-             .join(out_w, "node", "left"))
+    nodes = _store(src.select("node").unionByName(dst.select("node")).distinct()
+                   .join(out_w, "node", "left"))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
-    ranks = _store(nodes.select("node", "out_w", F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.filter(F.col("out_w").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        share = ranks.filter(F.col("out_w").isNotNull()) \
-            .select("node", (F.col("rank") / F.col("out_w")).alias("_share"))
-        mass = src.join(share, "node", "inner").groupBy("doc").agg(F.sum("_share").alias("_mass"))
-        contrib = dst.join(mass, "doc", "inner").groupBy("node").agg(F.sum("_mass").alias("_in"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", "out_w",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old")))
-        new = _store(new)
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                        F.sum(F.when(F.col("out_w").isNull(), F.col("rank"))).alias("dangling")
-                        ).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+    spread = F.lit(_SPREAD_DOC)
+    src_all = _store(src.select("doc", "node").unionByName(
+        nodes.filter(F.col("out_w").isNull()).select(spread.alias("doc"), "node")))
+    dst_all = _store(dst.unionByName(nodes.select(spread.alias("doc"), "node")))
+    weights = nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w"))
+    ranks = _store(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    teleport = (1.0 - damping) / n
+    done = 0
+    while done < max_iter:
+        prev = ranks
+        step = ranks
+        for _ in range(min(rounds_per_store, max_iter - done)):
+            share = step.join(weights, "node").select("node", (F.col("rank") / F.col("_w")).alias("_share"))
+            mass = src_all.join(share, "node").groupBy("doc").agg(F.sum("_share").alias("_mass"))
+            contrib = dst_all.join(mass, "doc").groupBy("node").agg(F.sum("_mass").alias("_in"))
+            step = (nodes.select("node").join(contrib, "node", "left")
+                    .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+                            .alias("rank")))
+            done += 1
+        ranks = _store(step)
+        delta = (ranks.join(prev.withColumnRenamed("rank", "_old"), "node")
+                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        if delta < tol:
             break
     return ranks.select("node", F.col("rank").alias("score"))
