@@ -43,19 +43,69 @@ def distinct_entries(ledger: DataFrame) -> DataFrame:
     return distinct_rows(ledger)
 
 
-def scope_condition(rules: Rules = DEFAULT_RULES) -> Column:
-    """The revenue scope test; rows where it is unknown (NULL) are dropped by ``filter``."""
+def real_merchant_condition(rules: Rules = DEFAULT_RULES) -> Column:
+    """Merchant id present and not a test merchant (case-sensitive prefix)."""
     merchant = F.col("merchantid")
     if rules.recover_merchant:
         merchant = F.coalesce(merchant, remarks_field(F.col("remarks"), 2, rules.remarks_delimiter))
-    real = merchant.isNotNull() & ~merchant.startswith(rules.test_merchant_prefix)
+    return merchant.isNotNull() & ~merchant.startswith(rules.test_merchant_prefix)
+
+
+def crypto_or_manual_condition(rules: Rules = DEFAULT_RULES) -> Column:
+    """A crypto payment method, or no method with remarks (a manual entry)."""
     method = F.col("paymentmethod")
-    crypto = method.isin(*rules.ledger_methods) | (method.isNull() & F.col("remarks").isNotNull())
+    return method.isin(*rules.ledger_methods) | (method.isNull() & F.col("remarks").isNotNull())
+
+
+def known_transaction_condition(rules: Rules = DEFAULT_RULES) -> Column:
+    """Transaction id present and not in the excluded list."""
     known = F.col("transactionid").isNotNull()
     if rules.excluded_ids:
         known = known & ~F.col("transactionid").isin(*rules.excluded_ids)
+    return known
+
+
+def cutover_condition(rules: Rules = DEFAULT_RULES) -> Column:
+    """Network fees and internal network costs count only from the cutover on.
+
+    Unknown (NULL) creation times make the test unknown, and such rows drop.
+    """
     before = entry_type().isin(*CUTOVER_TYPES) & (F.col("createdat") < F.lit(rules.cutover))
-    return real & crypto & known & ~before
+    return ~before
+
+
+def exclude_test_merchants(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Drop test merchants and entries without merchant id."""
+    return ledger.filter(real_merchant_condition(rules))
+
+
+def keep_crypto_entries(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keep crypto entries and manual entries."""
+    return ledger.filter(crypto_or_manual_condition(rules))
+
+
+def exclude_transactions(ledger: DataFrame, rules: Rules = DEFAULT_RULES,
+                         excluded: DataFrame | None = None) -> DataFrame:
+    """Drop entries without transaction id or with an excluded one.
+
+    ``excluded`` optionally holds a long list of ids (column ``transactionid``), dropped
+    by an anti-join instead of an IN list.
+    """
+    kept = ledger.filter(known_transaction_condition(rules))
+    if excluded is not None:
+        kept = kept.join(excluded.select("transactionid").distinct(), "transactionid", "left_anti")
+    return kept
+
+
+def apply_revenue_cutover(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Drop network fee and internal entries created before the cutover."""
+    return ledger.filter(cutover_condition(rules))
+
+
+def scope_condition(rules: Rules = DEFAULT_RULES) -> Column:
+    """The revenue scope test; rows where it is unknown (NULL) are dropped by ``filter``."""
+    return (real_merchant_condition(rules) & crypto_or_manual_condition(rules)
+            & known_transaction_condition(rules) & cutover_condition(rules))
 
 
 def keep_ledger_scope(ledger: DataFrame, rules: Rules = DEFAULT_RULES,
@@ -65,9 +115,7 @@ def keep_ledger_scope(ledger: DataFrame, rules: Rules = DEFAULT_RULES,
     ``excluded`` optionally holds a long list of transaction ids (column
     ``transactionid``) to drop with an anti-join instead of an IN list.
     """
-    kept = ledger.filter(scope_condition(rules))
-    if excluded is not None:
-        kept = kept.join(excluded.select("transactionid").distinct(), "transactionid", "left_anti")
+    kept = exclude_transactions(ledger.filter(scope_condition(rules)), rules, excluded)
     return distinct_entries(kept).select(*LEDGER_COLUMNS)
 
 
@@ -93,19 +141,24 @@ def parse_adjustments(ledger: DataFrame, merchants: DataFrame,
     """
     d = rules.remarks_delimiter
     remarks = F.col("remarks")
-    is_adj = remarks.contains(d)
     parsed = ledger.withColumns({
-        "pl_type": F.when(is_adj, F.lit(rules.adjustment_type)),
+        "pl_type": F.when(remarks.contains(d), F.lit(rules.adjustment_type)),
         "_remarks_merchant": remarks_field(remarks, 2, d),
         "subtype": remarks_field(remarks, 3, d),
         "paymentid": remarks_field(remarks, 5, d),
     })
     parsed = parsed.withColumn("merchantid", F.coalesce(F.col("merchantid"), F.col("_remarks_merchant")))
-    names = (merchants.select(F.col("id").alias("_mid"),
-                                                F.col("merchantname").alias("merchantname")))
+    return lookup_adjustment_merchant(parsed, merchants).drop("_remarks_merchant")
+
+
+def lookup_adjustment_merchant(parsed: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add ``merchantname`` of the remarks merchant (``_remarks_merchant``), adjustments only.
+
+    Other rows join on a NULL key and match nothing.
+    """
+    names = merchants.select(F.col("id").alias("_mid"), F.col("merchantname").alias("merchantname"))
     key = F.when(F.col("pl_type").isNotNull(), F.col("_remarks_merchant"))
-    return (parsed.join(names, key == F.col("_mid"), "left")
-            .drop("_mid", "_remarks_merchant"))
+    return parsed.join(names, key == F.col("_mid"), "left").drop("_mid")
 
 
 def attach_amount_gbp(ledger: DataFrame, fx_rates: DataFrame,
@@ -123,11 +176,16 @@ def bucket_amounts(ledger: DataFrame) -> DataFrame:
         if name == "FX":
             continue
         cols[bucket_column(name)] = F.when(t == name, F.col("amount_gbp")).otherwise(F.lit(0.0))
+    cols["fx_amount_gbp"] = signed_fx_amount()
+    return ledger.withColumns(cols)
+
+
+def signed_fx_amount() -> Column:
+    """FX entries' GBP amount, plus on credit and minus on debit (any case), else 0."""
     side = F.upper(F.col("debitcredit"))
     signed = (F.when(side == "CREDIT", F.col("amount_gbp"))
               .when(side == "DEBIT", -F.col("amount_gbp")).otherwise(F.lit(0.0)))
-    cols["fx_amount_gbp"] = F.when(t == "FX", signed).otherwise(F.lit(0.0))
-    return ledger.withColumns(cols)
+    return F.when(entry_type() == "FX", signed).otherwise(F.lit(0.0))
 
 
 def local_revenue_and_cost(ledger: DataFrame) -> DataFrame:

@@ -96,6 +96,18 @@ def preaggregate_entries(entries: DataFrame) -> DataFrame:
         F.max("pl_type").alias("pl_type"))
 
 
+def reconcile_ledger(mart: DataFrame, entries: DataFrame) -> DataFrame:
+    """Full outer join of mart rows and entry rows on payment id = transaction id.
+
+    Unmatched payments and unmatched entries both stay. Mart columns are prefixed
+    ``pm_`` and the entry grouping keys ``pl_``; measures keep their names.
+    """
+    pm = mart.select([F.col(c).alias(f"pm_{c}") for c in MART_KEYS])
+    pl = entries.select([F.col(c).alias(f"pl_{c}") if c in ENTRY_KEYS else F.col(c)
+                         for c in entries.columns])
+    return pm.join(pl, F.col("pm_paymentid") == F.col("pl_transactionid"), "full_outer")
+
+
 def rollup_ledger(mart: DataFrame, entries: DataFrame) -> DataFrame:
     """Full outer reconciliation of the mart with classified entries, grouped by 23 keys.
 
@@ -104,10 +116,7 @@ def rollup_ledger(mart: DataFrame, entries: DataFrame) -> DataFrame:
     ``pl_``). Measures are the bucket sums, local sums, side counts, earliest entry
     time, the greatest currency per side and the greatest entry label.
     """
-    pm = mart.select([F.col(c).alias(f"pm_{c}") for c in MART_KEYS])
-    pl = preaggregate_entries(entries)
-    pl = pl.select([F.col(c).alias(f"pl_{c}") if c in ENTRY_KEYS else F.col(c) for c in pl.columns])
-    joined = pm.join(pl, F.col("pm_paymentid") == F.col("pl_transactionid"), "full_outer")
+    joined = reconcile_ledger(mart, preaggregate_entries(entries))
     keys = [f"pm_{c}" for c in MART_KEYS] + [f"pl_{c}" for c in ENTRY_KEYS]
     return joined.groupBy(*keys).agg(
         F.min("ledger_createdat").alias("ledger_createdat"),

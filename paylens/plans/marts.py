@@ -51,14 +51,46 @@ def movement_gbp_amounts(moves: DataFrame, fx_rates: DataFrame,
         "volume_gbp": F.col("paid_amount") * F.col("_src_rate"),
         "deposit_amount_gbp": F.col("source_amount") * F.col("_src_rate"),
     })
+    return convert_exit_amount(out, fx_rates, rules).drop("_src_rate", "_src_inverse")
+
+
+def convert_exit_amount(df: DataFrame, fx_rates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``exit_amount_gbp``: the target amount at the source currency's inverse rate.
+
+    ``df`` carries ``_src_inverse`` from the source-currency rate join, so the default
+    needs no second join; ``exit_fx="target"`` joins the target currency's own rate.
+    """
     if rules.exit_fx == "target":
-        out = fx.attach_daily_rate(out, fx_rates, "targetcurrency", "createdat",
+        out = fx.attach_daily_rate(df, fx_rates, "targetcurrency", "createdat",
                                    rules.base_currency, prefix="_tgt_")
-        out = out.withColumn("exit_amount_gbp", F.col("target_amount") * F.col("_tgt_rate")) \
+        return out.withColumn("exit_amount_gbp", F.col("target_amount") * F.col("_tgt_rate")) \
             .drop("_tgt_rate", "_tgt_inverse")
-    else:
-        out = out.withColumn("exit_amount_gbp", F.col("target_amount") * F.col("_src_inverse"))
-    return out.drop("_src_rate", "_src_inverse")
+    return df.withColumn("exit_amount_gbp", F.col("target_amount") * F.col("_src_inverse"))
+
+
+def attach_chain_summary(moves: DataFrame, summary: DataFrame) -> DataFrame:
+    """Left join of movements with the chain summary on id = paymentid.
+
+    A movement without confirmed transfers keeps a NULL hash count, not 0.
+    """
+    return (moves.join(summary.withColumnRenamed("paymentid", "_tx_pid"),
+                       F.col("id") == F.col("_tx_pid"), "left").drop("_tx_pid"))
+
+
+def attach_merchant(df: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Left join with the merchant dimension (client, legal entity, vendor) on merchant id."""
+    dim = dimension.withColumnRenamed("merchantid", "_dim_merchant")
+    return df.join(dim, F.col("merchantid") == F.col("_dim_merchant"), "left").drop("_dim_merchant")
+
+
+def resolve_transaction_type(df: DataFrame) -> DataFrame:
+    """``transaction_type``: the top-up mark over the movement type, lower-cased."""
+    return df.withColumn("transaction_type", F.lower(F.coalesce(F.col("topup_mark"), F.col("type"))))
+
+
+def exclude_demo_clients(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Drop rows whose client contains the demo needle in any case; NULL clients stay."""
+    return df.filter(~contains_ci(F.col("client"), rules.demo_needle) | F.col("client").isNull())
 
 
 def payments_mart(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,19 +102,13 @@ def payments_mart(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     moves = movements.movements(src.payments, src.settlements, rules)
     summary = chain.chain_summary(src.chain_txns, src.addresses, rules)
-    with_tx = moves.join(summary.withColumnRenamed("paymentid", "_tx_pid"),
-                         F.col("id") == F.col("_tx_pid"), "left").drop("_tx_pid")
-    dim = (
-        merchants.merchant_dimension(src.merchants, src.merchant_routes, src.legal_entities,
-                                     src.client_names, rules)
-        .withColumnRenamed("merchantid", "_dim_merchant"))
-    enriched = with_tx.join(dim, F.col("merchantid") == F.col("_dim_merchant"), "left")
+    dim = merchants.merchant_dimension(src.merchants, src.merchant_routes, src.legal_entities,
+                                       src.client_names, rules)
+    enriched = attach_merchant(attach_chain_summary(moves, summary), dim)
     converted = movement_gbp_amounts(enriched, src.fx_rates, rules)
-    kept = converted.filter(~contains_ci(F.col("client"), rules.demo_needle)
-                            | F.col("client").isNull())
+    kept = resolve_transaction_type(exclude_demo_clients(converted, rules))
     return kept.select(
-        F.col("id").alias("paymentid"), "createdat",
-        F.lower(F.coalesce(F.col("topup_mark"), F.col("type"))).alias("transaction_type"),
+        F.col("id").alias("paymentid"), "createdat", "transaction_type",
         F.col("payment_method").alias("sub_type"), "status",
         F.col("paid_amount").alias("volume"), F.col("sourcecurrency").alias("volume_currency"),
         "volume_gbp", "deposit_amount_gbp", F.col("source_amount").alias("deposit_amount"),
