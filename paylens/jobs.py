@@ -159,12 +159,11 @@ def _confirmed_incidence(src: Sources, column: str) -> DataFrame:
 def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Source addresses grouped into clusters of addresses spent together."""
     src = _src(spark, root)
-    docs = chain.distinct_documents(src.chain_txns)
-    inc = (docs.select(F.col("_id").alias("doc"), F.explode("details_sources").alias("node"))
-           .filter(F.col("node").isNotNull()))
+    docs = chain.distinct_documents(src.chain_txns).select(
+        F.filter("details_sources", lambda a: a.isNotNull()).alias("_srcs"))
     # Each document's sources link to the document's least source: a star, not all pairs.
-    least = inc.groupBy("doc").agg(F.min("node").alias("_least"))
-    edges = inc.join(least, "doc").select(F.col("node").alias("a"), F.col("_least").alias("b"))
+    inc = docs.select(F.explode("_srcs").alias("node"), F.array_min("_srcs").alias("_least"))
+    edges = inc.select(F.col("node").alias("a"), F.col("_least").alias("b"))
     comp = graph.connected_components(inc.select("node"), edges)
     size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(size, "component").select(
@@ -463,4 +462,4 @@ def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
         ("merchant_entity", merch, "issuerentityid", ents, "entityid"),
         ("ledger_payment", entries, "transactionid", pay, "id"),
     ]
-    return audit.union_all([audit.relationship_profile(*s) for s in specs])
+    return audit.audit_relationships(specs)

@@ -104,9 +104,8 @@ def payments_mart(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     summary = chain.chain_summary(src.chain_txns, src.addresses, rules)
     dim = merchants.merchant_dimension(src.merchants, src.merchant_routes, src.legal_entities,
                                        src.client_names, rules)
-    enriched = attach_merchant(attach_chain_summary(moves, summary), dim)
-    converted = movement_gbp_amounts(enriched, src.fx_rates, rules)
-    kept = resolve_transaction_type(exclude_demo_clients(converted, rules))
+    enriched = exclude_demo_clients(attach_merchant(attach_chain_summary(moves, summary), dim), rules)
+    kept = resolve_transaction_type(movement_gbp_amounts(enriched, src.fx_rates, rules))
     return kept.select(
         F.col("id").alias("paymentid"), "createdat", "transaction_type",
         F.col("payment_method").alias("sub_type"), "status",
