@@ -81,28 +81,39 @@ ENTRY_KEYS = ["transactionid", "paymentid", "subtype", "merchantname"]
 ENTRY_SUMS = BUCKETS + ["gross_revenue_local", "cost_local", "credit_entries", "debit_entries"]
 
 
+def _greatest(column: str) -> Column:
+    # The greatest value via a small distinct set: a hash-based aggregate, where a
+    # string max would need a sort-based one. Side currencies have few values.
+    return F.array_max(F.collect_set(column))
+
+
 def preaggregate_entries(entries: DataFrame) -> DataFrame:
     """Entries summed per ledger grouping key before the reconciliation join.
 
     The join then meets one row per (transaction, remarks fields, name) instead of one
     per entry, which removes hot transaction ids from the join and shrinks its
-    shuffle. Sums, minimum and maximum regroup exactly after the join.
+    shuffle.
     """
     return entries.groupBy(*ENTRY_KEYS).agg(
         F.min("createdat").alias("ledger_createdat"),
         *[F.sum(c).alias(c) for c in ENTRY_SUMS],
-        F.max("credit_currency").alias("credit_currency"),
-        F.max("debit_currency").alias("debit_currency"),
-        F.max("pl_type").alias("pl_type"))
+        _greatest("credit_currency").alias("credit_currency"),
+        _greatest("debit_currency").alias("debit_currency"),
+        _greatest("pl_type").alias("pl_type"))
+
+
+def group_mart_rows(mart: DataFrame) -> DataFrame:
+    """Distinct mart rows over the reconciliation keys, with their number of copies."""
+    return mart.groupBy(*MART_KEYS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def reconcile_ledger(mart: DataFrame, entries: DataFrame) -> DataFrame:
     """Full outer join of mart rows and entry rows on payment id = transaction id.
 
     Unmatched payments and unmatched entries both stay. Mart columns are prefixed
-    ``pm_`` and the entry grouping keys ``pl_``; measures keep their names.
+    ``pm_`` and the entry grouping keys ``pl_``; other columns keep their names.
     """
-    pm = mart.select([F.col(c).alias(f"pm_{c}") for c in MART_KEYS])
+    pm = mart.select([F.col(c).alias(f"pm_{c}") if c in MART_KEYS else F.col(c) for c in mart.columns])
     pl = entries.select([F.col(c).alias(f"pl_{c}") if c in ENTRY_KEYS else F.col(c)
                          for c in entries.columns])
     return pm.join(pl, F.col("pm_paymentid") == F.col("pl_transactionid"), "full_outer")
@@ -115,15 +126,18 @@ def rollup_ledger(mart: DataFrame, entries: DataFrame) -> DataFrame:
     transaction id, remarks payment id, remarks subtype and merchant name (prefixed
     ``pl_``). Measures are the bucket sums, local sums, side counts, earliest entry
     time, the greatest currency per side and the greatest entry label.
+
+    Both sides are grouped before the join: entries per ledger key, mart rows per mart
+    key with their number of copies. Each (mart key, ledger key) pair then occurs once
+    after the join, so no aggregation follows it; a mart row held n times counts its
+    entries n times, as grouping the joined rows would.
     """
-    joined = reconcile_ledger(mart, preaggregate_entries(entries))
+    joined = reconcile_ledger(group_mart_rows(mart), preaggregate_entries(entries))
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
     keys = [f"pm_{c}" for c in MART_KEYS] + [f"pl_{c}" for c in ENTRY_KEYS]
-    return joined.groupBy(*keys).agg(
-        F.min("ledger_createdat").alias("ledger_createdat"),
-        *[F.sum(c).alias(c) for c in ENTRY_SUMS],
-        F.max("credit_currency").alias("credit_currency"),
-        F.max("debit_currency").alias("debit_currency"),
-        F.max("pl_type").alias("pl_type"))
+    scaled = [(F.col(c) * copies).alias(c) for c in ENTRY_SUMS]
+    return joined.select(*keys, "ledger_createdat", *scaled, "credit_currency", "debit_currency",
+                         "pl_type")
 
 
 def resolve_labels(rollup: DataFrame) -> DataFrame:
