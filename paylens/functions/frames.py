@@ -35,8 +35,9 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # Ties on the order keep the greatest whole row, so the result is deterministic.
-    rank = F.struct(*order_cols, F.struct(*[F.col(c) for c in others]))
+    # Rows that tie on the order are copies in the replicated tables, so any of them
+    # is the latest version; comparing whole rows as a tiebreak would only cost time.
+    rank = F.struct(*order_cols)
     picked = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("_row")))
     return picked.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others]) \
