@@ -17,6 +17,7 @@ from paylens.plans import marts, reports
 from paylens.rules import DEFAULT_RULES, Rules
 from paylens.session import apply_job_conf, run_folder
 from paylens.sources import Sources, flatten_chain_documents, unnest_child, write_table
+from paylens.sources.tables import KEYS
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -436,9 +437,8 @@ def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def raw_repeat_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows and distinct keys of each replicated table."""
     src = _src(spark, root)
-    frames = [audit.repeat_profile(name, getattr(src, name), key) for name, key in (
-        ("payments", "id"), ("settlements", "id"), ("chain_txns", "_id"),
-        ("ledger_entries", "id"), ("addresses", "id"))]
+    frames = [audit.repeat_profile(name, getattr(src, name), KEYS[name]) for name in (
+        "payments", "settlements", "chain_txns", "ledger_entries", "addresses")]
     return audit.union_all(frames)
 
 

@@ -13,8 +13,6 @@ plans a sort-merge join, so a rates table of any size stays correct.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -128,8 +126,3 @@ def convert_asof(df: DataFrame, fx_rates: DataFrame, amount: str, currency: str,
         "left")
     return (joined.withColumn("amount_gbp", F.col(amount) * _guarded(F.col("_fx_rate")))
             .drop("_fx_currency", "_fx_day", "_fx_rate", "_fx_rows"))
-
-
-def as_date(value) -> dt.date:
-    """Accept a date or ISO text."""
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
