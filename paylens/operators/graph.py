@@ -66,7 +66,7 @@ _SPREAD_DOC = "\u0000spread"
 
 
 def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 500, rounds_per_store: int = 8) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 500, rounds_per_store: int = 4) -> DataFrame:
     """PageRank of a graph whose edges join every source of a document to every target.
 
     ``doc_sources`` and ``doc_targets`` hold ``(doc, node)`` incidence rows; a repeated
@@ -97,19 +97,21 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     src_all = _store(src.select("doc", "node").unionByName(
         nodes.filter(F.col("out_w").isNull()).select(spread.alias("doc"), "node")))
     dst_all = _store(dst.unionByName(nodes.select(spread.alias("doc"), "node")))
-    weights = nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w"))
-    ranks = _store(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    # Each rank row carries its node's out-weight, so a round needs no extra join.
+    weights = _store(nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w")))
+    ranks = _store(weights.select("node", "_w", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
     done = 0
     while done < max_iter:
         prev = ranks
         step = ranks
         for _ in range(min(rounds_per_store, max_iter - done)):
-            share = step.join(weights, "node").select("node", (F.col("rank") / F.col("_w")).alias("_share"))
+            share = step.select("node", (F.col("rank") / F.col("_w")).alias("_share"))
             mass = src_all.join(share, "node").groupBy("doc").agg(F.sum("_share").alias("_mass"))
             contrib = dst_all.join(mass, "doc").groupBy("node").agg(F.sum("_mass").alias("_in"))
-            step = (nodes.select("node").join(contrib, "node", "left")
-                    .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+            step = (weights.join(contrib, "node", "left")
+                    .select("node", "_w",
+                            (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
                             .alias("rank")))
             done += 1
         ranks = _store(step)
