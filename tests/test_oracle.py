@@ -18,7 +18,7 @@ CONVERTING = {
     "merchant_running_net_revenue", "payment_gbp_amounts", "payment_volume_by_merchant_day",
     "revenue_by_client_month", "revenue_by_merchant_month", "revenue_by_transaction",
     "take_rate_by_merchant_month", "top_merchants_by_net_revenue", "vendor_payment_volume",
-    "payments_mart", "revenue_mart",
+    "payments_mart", "revenue_mart", "payments_mart_per_payment", "revenue_mart_per_payment",
 }
 BATCH = sorted(n for n in ORACLE_SQL if n not in STREAMED)
 
