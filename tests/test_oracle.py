@@ -19,7 +19,7 @@ CONVERTING = {
     "revenue_by_client_month", "revenue_by_merchant_month", "revenue_by_transaction",
     "take_rate_by_merchant_month", "top_merchants_by_net_revenue", "vendor_payment_volume",
     "payments_mart", "revenue_mart", "payments_mart_per_payment", "revenue_mart_per_payment",
-    "ledger_revenue_entries", "reconciled_labels", "ledger_rollup",
+    "ledger_revenue_entries", "reconciled_labels", "ledger_rollup", "unconverted_revenue",
 }
 BATCH = sorted(n for n in ORACLE_SQL if n not in STREAMED)
 
