@@ -85,6 +85,16 @@ def unconverted_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.unconverted_revenue(_src(spark, root))
 
 
+def merchant_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly movements, GBP volume, settlements and revenue per merchant."""
+    return reports.merchant_monthly_statement(_src(spark, root))
+
+
+def chain_confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Creation-to-mining latency of confirmed transfers per currency and month."""
+    return reports.chain_confirmation_latency(_src(spark, root))
+
+
 # Chain documents ---------------------------------------------------------------------
 
 def load_chain_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 
 from paylens.functions import day_of, first_of_month, seconds_between
 from paylens.functions import distinct_rows
-from paylens.operators import fx, ledger, merchants, movements, revenue
+from paylens.operators import chain, fx, ledger, merchants, movements, revenue
 from paylens.plans.marts import movement_gbp_amounts
 from paylens.rules import DEFAULT_RULES, OPEN_STATUSES, Rules
 from paylens.sources import Sources
@@ -266,3 +266,45 @@ def unconverted_revenue(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame
     return (e.groupBy("currency", first_of_month(F.col("createdat")).alias("month"))
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("amount_local"),
                  F.countDistinct("merchantid").alias("merchants")))
+
+
+def chain_confirmation_latency(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Seconds from document creation to mining for confirmed transfers, per currency and month.
+
+    Counts are exact; the median and 90th percentile are approximate (rank error
+    below 0.0001 of the group's count), so the groups never gather in one task.
+    """
+    docs = chain.keep_confirmed(src.chain_txns, rules, require_payment=False).filter(
+        F.col("minedTimestamp").isNotNull() & F.col("createdAt").isNotNull())
+    lat = docs.select("currency", first_of_month(F.col("createdAt")).alias("month"),
+                      seconds_between(F.col("minedTimestamp"), F.col("createdAt")).alias("latency"))
+    q = F.percentile_approx("latency", [0.5, 0.9], 10000)
+    return (lat.groupBy("currency", "month")
+            .agg(F.count(F.lit(1)).alias("transfers"), q.alias("_q"), F.max("latency").alias("max_seconds"))
+            .select("currency", "month", "transfers", F.col("_q")[0].alias("p50_seconds"),
+                    F.col("_q")[1].alias("p90_seconds"), "max_seconds"))
+
+
+def merchant_monthly_statement(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per merchant and month: movements, GBP volume, settlement totals, gross and net revenue.
+
+    Both sides are aggregated to (merchant, month) before the full outer join, so the
+    join meets one row per merchant-month from each side.
+    """
+    moves = movement_amounts(src, rules).withColumn("month", first_of_month(F.col("createdat")))
+    settled = F.col("type") == rules.settlement_type
+    vol = moves.groupBy("merchantid", "month").agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("volume_gbp").alias("volume_gbp"),
+        F.count(F.when(settled, 1)).alias("settlements"),
+        F.sum(F.when(settled, F.col("volume_gbp"))).alias("settled_gbp"))
+    rev = revenue_by_merchant_month(src, rules).select(
+        F.col("merchantid").alias("_m"), F.col("month").alias("_mo"), "gross_revenue_in_gbp",
+        "net_revenue_in_gbp", "entries")
+    j = vol.join(rev, F.col("merchantid").eqNullSafe(F.col("_m")) & F.col("month").eqNullSafe(F.col("_mo")),
+                 "full_outer")
+    return j.select(
+        F.coalesce("merchantid", "_m").alias("merchantid"), F.coalesce("month", "_mo").alias("month"),
+        F.coalesce("movements", F.lit(0)).alias("movements"), "volume_gbp",
+        F.coalesce("settlements", F.lit(0)).alias("settlements"), "settled_gbp",
+        "gross_revenue_in_gbp", "net_revenue_in_gbp",
+        F.coalesce("entries", F.lit(0)).alias("entries"))

@@ -126,3 +126,23 @@ def test_flow_rank_matches_power_iteration(spark, folder):
     assert set(got) == set(nodes)
     assert max(abs(got[a] - r[idx[a]]) for a in nodes) < 1e-9
     assert math.isclose(sum(got.values()), 1.0, abs_tol=1e-9)
+
+
+def test_confirmation_latency_counts_and_ranks(spark, folder):
+    rows = _sql(folder, """
+        SELECT currency, CAST(date_trunc('month', CAST(createdAt AS DATE)) AS DATE),
+               (epoch_us(minedTimestamp) - epoch_us(createdAt)) / 1e6
+        FROM (SELECT DISTINCT * FROM chain_txns)
+        WHERE state = 'confirmed' AND minedTimestamp IS NOT NULL AND createdAt IS NOT NULL""")
+    groups = defaultdict(list)
+    for cur, month, lat in rows:
+        groups[(cur, month)].append(lat)
+    got = {(r["currency"], r["month"]): r for r in jobs.chain_confirmation_latency(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[k]["transfers"] == n and got[k]["max_seconds"] == pytest.approx(vals[-1])
+        for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds")):
+            ranks = [i + 1 for i, x in enumerate(vals) if math.isclose(x, got[k][col], abs_tol=1e-6)]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
