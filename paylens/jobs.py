@@ -3,8 +3,9 @@
 Every job has the signature ``job(spark, root) -> DataFrame`` where ``root`` is a
 folder holding one Parquet export per source (``<root>/<source>.parquet``). Jobs are
 lazy: nothing runs until the caller writes or collects the result, except jobs whose
-purpose is to store a table (their docstring says so) and the size checks that decide
-whether a dimension is broadcast.
+purpose is to store a table (their docstring says so), iterative graph jobs, and the
+few jobs that read one or two scalars back first (the day range of the rate gaps, the
+total of the frequent-address summary).
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Stages of the payments mart: normalise and stack movements; roll confirmed chain
 transfers up per payment; attach the summary; enrich with the merchant dimension
-(client, legal entity, vendor); convert to GBP at the day's rate; drop demo clients.
+(client, legal entity, vendor); drop demo clients; convert to GBP at the day's rate.
 The revenue mart scopes and classifies ledger entries, reconciles them with the
 payments mart by a full outer join, and derives gross, cost and net revenue.
 """

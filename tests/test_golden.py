@@ -107,6 +107,13 @@ def test_exit_amount_with_target_rate(spark, golden):
     assert rows["pay1"]["exit_amount_gbp"] == 80.0
 
 
+def test_mart_columns(spark, golden):
+    from paylens.plans.marts import PAYMENTS_MART_COLUMNS, REVENUE_MART_COLUMNS
+    assert jobs.payments_mart(spark, golden).columns == PAYMENTS_MART_COLUMNS
+    assert jobs.revenue_mart(spark, golden).columns == REVENUE_MART_COLUMNS
+    assert len(PAYMENTS_MART_COLUMNS) == 22 and len(REVENUE_MART_COLUMNS) == 35
+
+
 def test_revenue_mart_golden(spark, golden):
     df = jobs.revenue_mart(spark, golden)
     assert len(df.columns) == 35
