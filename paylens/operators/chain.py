@@ -76,6 +76,9 @@ def rollup_chain_transactions(transfers: DataFrame, merge_topups: bool = False)
     and case, and are NULL when nothing is joined. With ``merge_topups`` a payment has
     one row whose mark is 'Topup' if any of its documents is a top-up.
     """
+    # Partitioning by payment first lets the grouping and a later join on the payment
+    # id share one shuffle; the ordered lists gain nothing from map-side combining.
+    transfers = transfers.repartition(F.col("paymentId"))
     keys = [F.col("paymentId").alias("paymentid")]
     aggs = [F.count("txHash").alias("txhash_count"),
             _ordered_list("txHash").alias("txhash"),

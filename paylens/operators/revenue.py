@@ -103,8 +103,15 @@ def preaggregate_entries(entries: DataFrame) -> DataFrame:
 
 
 def group_mart_rows(mart: DataFrame) -> DataFrame:
-    """Distinct mart rows over the reconciliation keys, with their number of copies."""
-    return mart.groupBy(*MART_KEYS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Distinct mart rows over the reconciliation keys, with their number of copies.
+
+    Rows are hash-partitioned by payment id first: the grouping is satisfied by that
+    partitioning, and the reconciliation join on payment id reuses it instead of
+    shuffling the mart a second time. A payment has few mart rows, so no partition
+    is hot.
+    """
+    return (mart.repartition(F.col("paymentid")).groupBy(*MART_KEYS)
+            .agg(F.count(F.lit(1)).alias("_copies")))
 
 
 def reconcile_ledger(mart: DataFrame, entries: DataFrame) -> DataFrame:
