@@ -424,7 +424,7 @@ def ledger_amount_anomalies(spark: SparkSession, root: str, threshold: float = 1
     src = _src(spark, root)
     e = (ledger.attach_amount_gbp(ledger.keep_ledger_scope(src.ledger_entries), src.fx_rates)
          .filter(F.col("amount_gbp").isNotNull())
-         .withColumn("entry_type", F.upper("transactiontype")))
+         .select("id", "merchantid", F.upper("transactiontype").alias("entry_type"), "amount_gbp"))
     out = stats.robust_outliers(e, ["merchantid", "entry_type"], "amount_gbp", threshold)
     return out.select("id", "merchantid", "entry_type", "amount_gbp", "median", "mad", "score")
 

@@ -78,9 +78,15 @@ def median_absolute_deviation(df: DataFrame, groups: Sequence[str], value: str)
 
 def robust_outliers(df: DataFrame, groups: Sequence[str], value: str,
                     threshold: float = 10.0) -> DataFrame:
-    """Rows whose ``|value - median| / mad`` exceeds ``threshold`` within their group."""
+    """Rows whose ``|value - median| / mad`` exceeds ``threshold`` within their group.
+
+    The input is read three times (median, deviations, scoring), so it is stored once
+    with a reliable checkpoint; pass only the columns the result needs.
+    """
     g = list(groups)
-    stats = (median_absolute_deviation(df, g, value).drop("n"))
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    stats = median_absolute_deviation(df, g, value).drop("n")
     scored = (df.filter(F.col(value).isNotNull()).join(stats, g, "inner")
               .filter(F.col("mad") > 0)
               .withColumn("score", F.abs(F.col(value) - F.col("median")) / F.col("mad")))
