@@ -5,6 +5,7 @@ from paylens.functions.exprs import (
     contains_ci,
     day_of,
     first_of_month,
+    micros_between,
     remarks_field,
     seconds_between,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "contains_ci",
     "day_of",
     "first_of_month",
+    "micros_between",
     "remarks_field",
     "seconds_between",
     "broadcast_if_small",

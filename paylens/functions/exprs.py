@@ -31,9 +31,17 @@ def first_of_month(ts: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds, with microsecond fraction, as a double."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    """``later - earlier`` in seconds, with microsecond fraction, as a double.
+
+    Computed on the wall-clock values themselves, so the session time zone (and its
+    daylight-saving shifts) plays no part.
+    """
+    return micros_between(later, earlier).cast("double") / F.lit(1_000_000.0)
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in whole microseconds."""
+    return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
 def base_units_to_decimal(amount: Column, decimals: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import distinct_rows, remarks_field
+from paylens.functions import distinct_rows, micros_between, remarks_field
 from paylens.operators import fx
 from paylens.rules import (
     COST_TYPES,
@@ -247,12 +247,9 @@ def orphan_entries(ledger: DataFrame, payments: DataFrame, settlements: DataFram
 
 def late_arrivals(ledger: DataFrame, max_lag_seconds: int = 24 * 3600) -> DataFrame:
     """Entries synced more than ``max_lag_seconds`` after creation, with the lag."""
-    lag_us = F.unix_micros(F.col("synced_at").cast("timestamp")) - \
-        F.unix_micros(F.col("createdat").cast("timestamp"))
+    lag_us = micros_between(F.col("synced_at"), F.col("createdat"))
     entries = distinct_entries(
         ledger.filter(F.col("createdat").isNotNull()
                       & (lag_us > F.lit(max_lag_seconds * 1_000_000))))
-    lag = F.unix_micros(F.col("synced_at").cast("timestamp")) - \
-        F.unix_micros(F.col("createdat").cast("timestamp"))
     return entries.select("id", "createdat", "synced_at",
-                          F.floor(lag / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
+                          F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))

@@ -200,3 +200,16 @@ def test_validation_reasons_in_order(spark):
 def test_latest_per_key_keeps_all_columns(spark):
     df = spark.createDataFrame([("k", 1, "a"), ("k", 2, "b")], "k string, v int, s string")
     assert [tuple(r) for r in latest_per_key(df, "k", ["v"]).collect()] == [("k", 2, "b")]
+
+
+def test_time_differences_ignore_session_zone(spark):
+    from paylens.functions import seconds_between
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Wall-clock times around a daylight-saving change in that zone.
+        df = spark.createDataFrame([(dt.datetime(2021, 3, 14, 1, 30), dt.datetime(2021, 3, 14, 3, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(seconds_between(F.col("b"), F.col("a"))).first()[0] == 7200.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
