@@ -17,7 +17,7 @@ from paylens.operators import audit, chain, fx, graph, ledger, merchants, moveme
 from paylens.plans import marts, reports
 from paylens.rules import DEFAULT_RULES, Rules
 from paylens.session import apply_job_conf, run_folder
-from paylens.sources import Sources, flatten_chain_documents, unnest_child, write_table
+from paylens.sources import Sources, flatten_chain_documents, materialize, unnest_child, write_table
 from paylens.sources.tables import KEYS
 
 
@@ -60,6 +60,23 @@ def reconciled_labels(spark: SparkSession, root: str, rules: Rules = DEFAULT_RUL
                     "gross_revenue_in_gbp", "cost_in_gbp", "net_revenue_in_gbp")
 
 
+def build_marts(spark: SparkSession, root: str, out: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store the payments mart, build the revenue mart from the stored copy, store it too.
+
+    Both marts are written under ``out`` (``payments_mart/`` and ``revenue_mart/``),
+    partitioned by calendar month so that reads of a period prune folders; the revenue
+    mart reads the payments mart back as a stored relation, which also cuts the plan's
+    lineage. Returns the stored revenue mart.
+    """
+    src = _src(spark, root)
+    month = F.date_format(F.col("createdat"), "yyyy-MM")
+    pm = marts.payments_mart(src, rules).withColumn("month", month)
+    stored_pm = materialize(pm, f"{out}/payments_mart", ["month"]).drop("month")
+    rm = marts.revenue_mart(stored_pm, marts.ledger_revenue_entries(src, rules))
+    rm = rm.withColumn("month", F.date_format(F.col("datetime"), "yyyy-MM"))
+    return materialize(rm, f"{out}/revenue_mart", ["month"]).drop("month")
+
+
 # One row per payment: the models' intended grain, with top-up marks merged and the
 # vendors of a merchant collapsed into one value.
 PER_PAYMENT = Rules(merge_topups=True, collapse_vendors=True)

@@ -157,3 +157,13 @@ def test_per_payment_grain_counts_each_entry_once(spark, data_dir):
     assert all(abs(v or 0.0) < 1e-6 for v in drift.values()), drift
     default = jobs.revenue_bucket_drift(spark, folder).filter(F.abs("drift") > 1e-6).count()
     assert default >= 0
+
+
+def test_stored_marts_match_the_single_plan(spark, golden, tmp_path):
+    import compare
+    stored = jobs.build_marts(spark, golden, str(tmp_path / "marts"))
+    direct = jobs.revenue_mart(spark, golden)
+    assert compare.diff(compare.spark_rows(stored.select(*direct.columns)),
+                        compare.spark_rows(direct)) is None
+    months = sorted(p.name for p in (tmp_path / "marts" / "payments_mart").iterdir() if p.is_dir())
+    assert months == ["month=2021-03"]
