@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paylens.operators import audit, chain, fx, graph, ledger, merchants, movements, revenue, stats
 from paylens.plans import marts, reports
 from paylens.rules import DEFAULT_RULES, Rules
-from paylens.session import apply_job_conf, run_folder
+from paylens.session import apply_job_conf, run_folder, shared_dir
 from paylens.sources import Sources, flatten_chain_documents, materialize, unnest_child, write_table
 from paylens.sources.tables import KEYS
 
@@ -473,11 +473,14 @@ def raw_repeat_report(spark: SparkSession, root: str) -> DataFrame:
 def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
     """NULL keys, orphans, repeated parent keys and fan-out of the key relationships."""
     src = _src(spark, root)
-    pay = movements.current_payments(src.payments)
-    docs = chain.distinct_documents(src.chain_txns)
+    shared_dir(spark)
+    # Tables that take part in several relationships are de-duplicated once and their
+    # key columns stored, instead of repeating the de-duplication per relationship.
+    pay = movements.current_payments(src.payments).select("id", "merchantid").checkpoint(eager=True)
+    docs = chain.distinct_documents(src.chain_txns).select("paymentId", "addressId").checkpoint(eager=True)
+    merch = src.merchants.dropDuplicates().select("id", "issuerentityid").checkpoint(eager=True)
     sett = src.settlements.dropDuplicates()
     addr = src.addresses.dropDuplicates()
-    merch = src.merchants.dropDuplicates()
     routes = src.merchant_routes.dropDuplicates()
     ents = src.legal_entities.dropDuplicates()
     entries = ledger.distinct_entries(src.ledger_entries)
