@@ -37,8 +37,7 @@ def keep_confirmed(chain_txns: DataFrame, rules: Rules = DEFAULT_RULES,
 def attach_addresses(transactions: DataFrame, addresses: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Left join of each transfer to its address's top-up mark (NULL when unmatched)."""
-    marks = (
-        mark_topups(addresses, rules).select(F.col("id").alias("_addr_id"), "topup_mark"))
+    marks = mark_topups(addresses, rules).select(F.col("id").alias("_addr_id"), "topup_mark")
     return (transactions.join(marks, F.col("addressId") == F.col("_addr_id"), "left")
             .drop("_addr_id"))
 

@@ -48,7 +48,7 @@ def attach_daily_rate(df: DataFrame, fx_rates: DataFrame, currency: str, ts: str
 
     No usable row gives NULL; a key with two usable rows raises when a row matches it.
     """
-    rates = (usable_rates(fx_rates, base))
+    rates = usable_rates(fx_rates, base)
     joined = df.join(
         rates,
         (F.col(currency) == F.col("_fx_currency")) & (day_of(F.col(ts)) == F.col("_fx_day")),
@@ -119,7 +119,7 @@ def asof_rate_table(fx_rates: DataFrame, max_age_days: int = 7,
 def convert_asof(df: DataFrame, fx_rates: DataFrame, amount: str, currency: str, ts: str,
                  max_age_days: int = 7, base: str = DEFAULT_RULES.base_currency) -> DataFrame:
     """Add ``rate_day`` and ``amount_gbp`` from the latest usable rate on or before the day."""
-    table = (asof_rate_table(fx_rates, max_age_days, base))
+    table = asof_rate_table(fx_rates, max_age_days, base)
     joined = df.join(
         table,
         (F.col(currency) == F.col("_fx_currency")) & (day_of(F.col(ts)) == F.col("_fx_day")),

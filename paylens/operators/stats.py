@@ -70,7 +70,7 @@ def median_absolute_deviation(df: DataFrame, groups: Sequence[str], value: str)
     g = list(groups)
     med = lower_median(df, g, value)
     dev = (df.filter(F.col(value).isNotNull())
-           .join((med.select(*g, "median")), g, "inner")
+           .join(med.select(*g, "median"), g, "inner")
            .select(*g, F.abs(F.col(value) - F.col("median")).alias("_dev")))
     mad = lower_median(dev, g, "_dev", out="mad").drop("n")
     return med.join(mad, g, "inner")

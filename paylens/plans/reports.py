@@ -41,10 +41,9 @@ def revenue_by_merchant_month(src: Sources, rules: Rules = DEFAULT_RULES) -> Dat
 
 def revenue_by_client_month(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly revenue per standardised client; unknown merchants give a NULL client."""
-    dim = (
-        merchants.merchant_clients(src.merchants, src.merchant_routes, src.legal_entities,
-                                   src.client_names, rules)
-        .select(F.col("merchantid").alias("_mid"), "client", "is_demo"))
+    dim = merchants.merchant_clients(src.merchants, src.merchant_routes, src.legal_entities,
+                                     src.client_names, rules) \
+        .select(F.col("merchantid").alias("_mid"), "client", "is_demo")
     b = (ledger_buckets(src, rules).withColumn("month", first_of_month(F.col("createdat")))
          .join(dim, F.col("merchantid") == F.col("_mid"), "left"))
     grouped = b.groupBy("client", "month").agg(
@@ -123,9 +122,8 @@ def vendor_payment_volume(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     per_merchant = movement_amounts(src, rules).groupBy("merchantid").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("volume_gbp").alias("_v"))
-    vendors = (
-        src.merchant_routes.filter(F.col("vendor").isNotNull())
-        .select(F.col("_sdc_source_key_id").alias("_mid"), "vendor").distinct())
+    vendors = (src.merchant_routes.filter(F.col("vendor").isNotNull())
+               .select(F.col("_sdc_source_key_id").alias("_mid"), "vendor").distinct())
     j = per_merchant.join(vendors, F.col("merchantid") == F.col("_mid"), "left")
     return j.groupBy("vendor").agg(
         F.sum("_n").cast("bigint").alias("movements"), F.sum("_v").alias("volume_gbp"),
