@@ -37,7 +37,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.print_usage()
         return 2
     spark = build_session(args.master)
-    getattr(jobs, args.job)(spark, args.root).write.mode("overwrite").format(args.format).save(args.out)
+    if args.job == "build_marts":
+        # Stores both marts under the output folder itself.
+        jobs.build_marts(spark, args.root, args.out)
+    else:
+        getattr(jobs, args.job)(spark, args.root).write.mode("overwrite").format(args.format).save(args.out)
     spark.stop()
     return 0
 
