@@ -8,9 +8,10 @@
   documents link their sources to their destinations, so the pairs of a document are
   never materialised.
 
-Each round stores its small state with a reliable checkpoint in the shared folder,
-which keeps plans short and lets a lost executor's work be recomputed from stored
-data instead of from the whole iteration history.
+State is stored with reliable checkpoints in the shared folder (every round for the
+components, every few chained rounds for PageRank), which keeps plans short and lets a
+lost executor's work be recomputed from stored data instead of from the whole
+iteration history.
 """
 
 from __future__ import annotations
