@@ -2,8 +2,8 @@
 
 * ``connected_components`` labels each node with the least node of its component by
   alternating the large-star and small-star steps of Kiveris et al., "Connected
-  Components in MapReduce and Beyond" (SoCC 2014), which converge in a logarithmic
-  number of rounds.
+  Components in MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n)
+  rounds and in a handful on address graphs.
 * ``pagerank`` runs power iteration over a bipartite incidence form of the graph:
   documents link their sources to their destinations, so the pairs of a document are
   never materialised.
