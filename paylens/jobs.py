@@ -103,6 +103,11 @@ def unconverted_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.unconverted_revenue(_src(spark, root))
 
 
+def mart_row_multiplication(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Payments that the payments mart repeats, with the reason (top-up marks, routes)."""
+    return reports.mart_row_multiplication(marts.payments_mart(_src(spark, root), rules))
+
+
 def merchant_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly movements, GBP volume, settlements and revenue per merchant."""
     return reports.merchant_monthly_statement(_src(spark, root))

@@ -306,3 +306,18 @@ def merchant_monthly_statement(src: Sources, rules: Rules = DEFAULT_RULES) -> Da
         F.coalesce("settlements", F.lit(0)).alias("settlements"), "settled_gbp",
         "gross_revenue_in_gbp", "net_revenue_in_gbp",
         F.coalesce("entries", F.lit(0)).alias("entries"))
+
+
+def mart_row_multiplication(mart: DataFrame) -> DataFrame:
+    """Payments with more than one payments-mart row, and what multiplies them.
+
+    ``mart_rows`` counts the payment's rows, ``topup_groups`` its distinct transaction
+    types (a payment whose transfers mix top-up and ordinary addresses has two) and
+    ``route_rows`` the rows per type (one per route of the merchant).
+    """
+    per_type = mart.groupBy("paymentid", "transaction_type").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_type.groupBy("paymentid")
+            .agg(F.sum("_n").cast("bigint").alias("mart_rows"),
+                 F.count(F.lit(1)).cast("bigint").alias("topup_groups"),
+                 F.max("_n").cast("bigint").alias("route_rows"))
+            .filter(F.col("mart_rows") > 1))

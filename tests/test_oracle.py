@@ -20,7 +20,7 @@ CONVERTING = {
     "take_rate_by_merchant_month", "top_merchants_by_net_revenue", "vendor_payment_volume",
     "payments_mart", "revenue_mart", "payments_mart_per_payment", "revenue_mart_per_payment",
     "ledger_revenue_entries", "reconciled_labels", "ledger_rollup", "unconverted_revenue",
-    "merchant_monthly_statement", "revenue_bucket_drift",
+    "merchant_monthly_statement", "revenue_bucket_drift", "mart_row_multiplication",
 }
 BATCH = sorted(n for n in ORACLE_SQL if n not in STREAMED)
 
