@@ -95,11 +95,15 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
     spread = F.lit(_SPREAD_DOC)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored partitioned by their join keys, so the joins of a round shuffle only the
+    # aggregated side.
     src_all = _store(src.select("doc", "node").unionByName(
-        nodes.filter(F.col("out_w").isNull()).select(spread.alias("doc"), "node")))
-    dst_all = _store(dst.unionByName(nodes.select(spread.alias("doc"), "node")))
+        nodes.filter(F.col("out_w").isNull()).select(spread.alias("doc"), "node")).repartition(parts, "node"))
+    dst_all = _store(dst.unionByName(nodes.select(spread.alias("doc"), "node")).repartition(parts, "doc"))
     # Each rank row carries its node's out-weight, so a round needs no extra join.
-    weights = _store(nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w")))
+    weights = _store(nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w"))
+                     .repartition(parts, "node"))
     ranks = _store(weights.select("node", "_w", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
     done = 0
