@@ -44,3 +44,21 @@ def test_materialize_round_trip(spark, tmp_path):
     back = materialize(df, str(tmp_path / "mart"), partition_by=["month"])
     assert sorted(tuple(r) for r in back.select("k", "v", "month").collect()) == \
         [("a", 1, "2021-01"), ("b", 2, "2021-02")]
+
+
+def test_read_source_formats(spark, tmp_path):
+    import datetime as dt
+
+    from paylens.sources import read_source
+    from paylens.sources.tables import SCHEMAS
+
+    rows = [("PM-00CR1", "Acme ", 7, "active", dt.datetime(2021, 3, 1, 10)),
+            ("PM-00CR2", None, None, "closed", dt.datetime(2021, 3, 2, 11))]
+    df = spark.createDataFrame(rows, SCHEMAS["merchants"])
+    df.write.option("header", "true").option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "m.csv"))
+    df.write.json(str(tmp_path / "m.json"))
+    csv = read_source(spark, "merchants", str(tmp_path / "m.csv"), "csv", {"header": "true"})
+    js = read_source(spark, "merchants", str(tmp_path / "m.json"), "json")
+    for got in (csv, js):
+        assert got.schema == SCHEMAS["merchants"]
+        assert sorted(got.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
