@@ -98,12 +98,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to the sources of one landing folder: ``Sources(spark, root).payments``."""
+    """Lazy access to the sources of one landing folder: ``Sources(spark, root).payments``.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``fmt`` and ``options`` select the export format, for example
+    ``Sources(spark, root, "csv", {"header": "true"})`` for ``<root>/<source>.csv``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 options: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.options = dict(options or {})
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -112,5 +118,5 @@ class Sources:
         if name not in self._frames:
             ext = "parquet" if self.fmt == "parquet" else self.fmt
             self._frames[name] = read_source(
-                self.spark, name, f"{self.root}/{name}.{ext}", self.fmt)
+                self.spark, name, f"{self.root}/{name}.{ext}", self.fmt, self.options)
         return self._frames[name]

@@ -62,3 +62,13 @@ def test_read_source_formats(spark, tmp_path):
     for got in (csv, js):
         assert got.schema == SCHEMAS["merchants"]
         assert sorted(got.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
+
+
+def test_sources_with_reader_options(spark, tmp_path):
+    from paylens.sources import Sources
+    from paylens.sources.tables import SCHEMAS
+
+    df = spark.createDataFrame([(1, "Entity One", "GB")], SCHEMAS["legal_entities"])
+    df.write.option("header", "true").csv(str(tmp_path / "legal_entities.csv"))
+    src = Sources(spark, str(tmp_path), "csv", {"header": "true"})
+    assert [tuple(r) for r in src.legal_entities.collect()] == [(1, "Entity One", "GB")]
