@@ -213,3 +213,15 @@ def test_time_differences_ignore_session_zone(spark):
         assert df.select(seconds_between(F.col("b"), F.col("a"))).first()[0] == 7200.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_conversion_keeps_exact_decimals(spark):
+    rates = spark.createDataFrame(
+        [(dt.date(2021, 3, 1), "GBP", "EUR", Decimal("0.800001"), Decimal("1.249998"))],
+        "dateday date, basecurrency string, targetcurrency string, rate decimal(12,6), "
+        "rawinverseamount decimal(12,6)")
+    facts = spark.createDataFrame([("EUR", T0, Decimal("100.10"))],
+                                  "currency string, createdat timestamp_ntz, amount decimal(18,2)")
+    out = fx.convert_daily(facts, rates, {"amount_gbp": "amount"}, "currency", "createdat")
+    assert out.schema["amount_gbp"].dataType.typeName() == "decimal"
+    assert out.first()["amount_gbp"] == Decimal("100.10") * Decimal("0.800001")
