@@ -225,3 +225,18 @@ def test_conversion_keeps_exact_decimals(spark):
     out = fx.convert_daily(facts, rates, {"amount_gbp": "amount"}, "currency", "createdat")
     assert out.schema["amount_gbp"].dataType.typeName() == "decimal"
     assert out.first()["amount_gbp"] == Decimal("100.10") * Decimal("0.800001")
+
+
+def test_long_exclusion_list_uses_anti_join(spark):
+    base = dict(merchantid="PM-00CR1", paymentmethod="CRYPTO", currency="EUR", accountid="a",
+                synced_at=T0, createdat=T0, transactiontype="FEE")
+    df = frame(spark, "ledger_entries", [dict(base, id=str(i), transactionid=f"t{i}") for i in range(6)])
+    excluded = spark.createDataFrame([(f"t{i}",) for i in range(0, 6, 2)], "transactionid string")
+    kept = ledger.keep_ledger_scope(df, excluded=excluded)
+    assert sorted(r["id"] for r in kept.collect()) == ["1", "3", "5"]
+    assert "Anti" in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rules_reject_unknown_exit_conversion():
+    with pytest.raises(ValueError):
+        Rules(exit_fx="spot")
