@@ -240,3 +240,12 @@ def test_long_exclusion_list_uses_anti_join(spark):
 def test_rules_reject_unknown_exit_conversion():
     with pytest.raises(ValueError):
         Rules(exit_fx="spot")
+
+
+def test_destination_lookup_forms_agree(spark, data_dir):
+    from paylens.sources import read_table, unnest_child
+    docs = chain.distinct_documents(read_table(spark, str(data_dir / "sf0.01"), "chain_txns"))
+    child = unnest_child(docs, "details_destinations", "_id")
+    by_array = chain.destination_at_version(docs).select("_id", "destination")
+    by_join = chain.attach_destination(docs, child).select("_id", "destination")
+    assert sorted(map(tuple, by_array.collect()), key=str) == sorted(map(tuple, by_join.collect()), key=str)
