@@ -29,33 +29,35 @@ def _store(df: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` where component is the least node (binary order) of its component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b`` columns of nodes.
+    ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b`` columns of nodes. Raises
+    ``RuntimeError`` if labels still change after ``max_rounds`` rounds.
+
+    The least neighbour of each node is stored before it is joined: a join of stored
+    tables can be split by adaptive execution where one node has very many edges.
     """
     shared_dir(nodes.sparkSession)
-    e = (edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
-    e = _store(e)
+    e = _store(edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+               .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    least = lambda df: _store(df.groupBy(F.col("hi").alias("_n")).agg(F.min("lo").alias("_m")))
     for _ in range(max_rounds):
         # Large star: every node's larger neighbours attach to its least neighbour.
-        low = e.groupBy(F.col("hi").alias("_n")).agg(F.min("lo").alias("_m"))
-        large = (e.join(low, F.col("lo") == F.col("_n"), "left")
+        large = (e.join(least(e), F.col("lo") == F.col("_n"), "left")
                  .select("hi", F.coalesce(F.least("_m", "lo"), F.col("lo")).alias("lo"))
                  .filter(F.col("hi") != F.col("lo")).distinct())
+        large = _store(large)
         # Small star: a node and its smaller neighbours attach to the least of them.
-        low2 = large.groupBy(F.col("hi").alias("_n")).agg(F.min("lo").alias("_m"))
-        joined = large.join(low2, F.col("hi") == F.col("_n"), "inner")
+        joined = large.join(least(large), F.col("hi") == F.col("_n"), "inner")
         small = (joined.select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
                  .unionByName(joined.select("hi", F.col("_m").alias("lo")))
                  .filter(F.col("hi") != F.col("lo")).distinct())
-        nxt = _store(small)
+        e = _store(small)
         # Converged when every edge points at a root and each node has one parent.
-        roots = nxt.select(F.col("hi").alias("_r")).distinct()
-        stats = (nxt.join(roots, F.col("lo") == F.col("_r"), "left")
-                 .agg(F.count(F.col("_r")).alias("nonroot"),
-                      (F.count(F.lit(1)) - F.countDistinct("hi")).alias("multi")).first())
-        e = nxt
-        if stats["nonroot"] == 0 and stats["multi"] == 0:
+        parents = e.groupBy("hi").agg(F.count(F.lit(1)).alias("_p"))
+        moving = parents.filter("_p > 1").count() + e.join(parents.select(F.col("hi").alias("_r")), F.col("lo") == F.col("_r")).count()
+        if moving == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds: {moving} edges are not at a root")
     label = e.select(F.col("hi").alias("_node"), F.col("lo").alias("_label"))
     return (nodes.select("node").distinct()
             .join(label, F.col("node") == F.col("_node"), "left")
