@@ -9,29 +9,38 @@ the band of cells that can stay within the threshold. All steps are Spark expres
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.session import shared_dir
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
 
 def edit_distance(short: Column, long: Column, most: int) -> Column:
     """Edit distance of two texts if it is at most ``most``, else a number above it.
 
-    ``long`` has as many code points as ``short`` or up to ``most`` more. One column of the
-    distance table is kept as two words of ``2 * most + 1`` bits, which say where the value
-    rises and falls from cell to cell around the diagonal.
+    ``long`` has as many code points as ``short`` or up to ``most`` more. What both begin and
+    end with is left aside. Over the rest, a column of the distance table is kept as two words
+    of ``2 * most + 1`` bits, which say where the value rises and falls from cell to cell
+    around the diagonal.
     """
     full = (1 << 2 * most + 1) - 1
 
     def step(s: Column, x: Column) -> Column:
         up, down = s["up"], s["down"]
         diagonal = (x.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(x).bitwiseOR(down).bitwiseAND(F.lit(full))
-        right = down.bitwiseOR(F.lit(full).bitwiseXOR(diagonal.bitwiseOR(up)))
-        below = F.shiftright(diagonal, 1)
-        same = F.call_function("shiftright", diagonal, most - s["gap"]).bitwiseAND(F.lit(1))
-        return F.struct(
-            diagonal.bitwiseAND(up).bitwiseOR(F.lit(full).bitwiseXOR(below.bitwiseOR(right))).alias("up"),
-            below.bitwiseAND(right).alias("down"), (s["n"] + 1).alias("n"), s["gap"].alias("gap"),
-            (s["d"] + F.when(s["n"] >= s["gap"], 1 - same).otherwise(0)).alias("d"))
+        return _with(diagonal, lambda d: _with(
+            down.bitwiseOR(F.lit(full).bitwiseXOR(d.bitwiseOR(up))), lambda right: F.struct(
+                d.bitwiseAND(up).bitwiseOR(F.lit(full).bitwiseXOR(F.shiftright(d, 1).bitwiseOR(right))).alias("up"),
+                F.shiftright(d, 1).bitwiseAND(right).alias("down"), (s["n"] + 1).alias("n"), s["gap"].alias("gap"),
+                (s["d"] + F.when(s["n"] >= s["gap"], 1 - F.call_function("shiftright", d, most - s["gap"])
+                                 .bitwiseAND(F.lit(1))).otherwise(0)).alias("d"))))
 
     def compare(t: Column) -> Column:
         a, b, gap = t["a"], t["b"], F.size(t["b"]) - F.size(t["a"])
@@ -43,9 +52,17 @@ def edit_distance(short: Column, long: Column, most: int) -> Column:
                          F.lit(0).alias("n"), gap.alias("gap"), gap.alias("d"))
         return F.aggregate(equal, start, step, lambda s: s["d"])
 
-    # A list of one pair, so that each text is split into its characters only once.
-    pair = F.array(F.struct(_characters(short).alias("a"), _characters(long).alias("b")))
-    return F.get(F.transform(pair, compare), 0)
+    pair = F.struct(_characters(short).alias("a"), _characters(long).alias("b"))
+    return _with(pair, lambda t: _with(_unlike_from_end(t), lambda u: _with(_unlike_from_end(u), compare)))
+
+
+def _unlike_from_end(pair: Column) -> Column:
+    """Both lists backwards, without the end that they share; twice gives the part that differs."""
+    def rest(t: Column) -> Column:
+        differs = F.array_position(F.zip_with(t["a"], t["b"], lambda x, y: x.eqNullSafe(y)), F.lit(False)).cast("int")
+        return _with(F.when(differs > 0, differs).otherwise(F.size(t["a"]) + 1), lambda first: F.struct(
+            *[F.slice(t[n], first, F.size(t[n]) + 1).alias(n) for n in "ab"]))
+    return _with(F.struct(*[F.reverse(pair[n]).alias(n) for n in "ab"]), rest)
 
 
 def _characters(text: Column) -> Column:
@@ -94,6 +111,31 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("id", F.xxhash64("line")))
 
 
+def _meeting_lines(near: DataFrame, edits: int) -> DataFrame:
+    """``id`` of the lines that meet another one under some key."""
+    line, size = F.col("line"), F.col("size")
+    keyed = near.select("id", F.explode(F.concat(
+        F.transform(_filed(line, size, edits), lambda k: F.struct(k.alias("key"), F.lit(True).alias("filed"))),
+        F.transform(_looked_up(line, size, edits), lambda k: F.struct(k.alias("key"), F.lit(False).alias("filed"))))).alias("k"))
+    key = Window.partitionBy("k.key")
+    ends = lambda which: [f(F.when(which, F.col("id"))).over(key) for f in (F.min, F.max)]
+    others = F.when(F.col("k.filed"), F.struct(*[x.alias(n) for x, n in zip(ends(~F.col("k.filed")), "ab")])).otherwise(
+        F.struct(*[x.alias(n) for x, n in zip(ends(F.col("k.filed")), "ab")]))
+    return (keyed.withColumn("others", others)
+            .filter((F.col("others.a") != F.col("id")) | (F.col("others.b") != F.col("id"))).select("id").distinct())
+
+
+def _letter_pairs(line: Column) -> Column:
+    """64 bits, each flipped once for every pair of neighbouring characters that falls on it.
+
+    An edit replaces at most two such pairs by two others, so it flips at most four bits.
+    """
+    def flip(chars: Column) -> Column:
+        bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(F.get(chars, i - 1), F.get(chars, i)), F.lit(64)))
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars) - 1), F.lit(0).cast("long"), lambda x, i: x.bitwiseXOR(bit(i)))
+    return F.get(F.transform(F.array(_characters(line)), flip), 0)
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """``(doc_id, number)`` of every line that repeats an earlier one; lines count from 0.
 
@@ -101,14 +143,21 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     repeats another if they are equal, or if both have at least ``min_chars`` code points
     and differ by at most ``edits`` edits. Lines without visible characters never repeat.
     """
+    shared_dir(docs.sparkSession)
     lines = _lines(docs)
     distinct = lines.groupBy("id").agg(F.first("line").alias("line"), F.min(F.struct("doc_id", "number")).alias("first"))
     near = distinct.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
-    filed = near.select(F.col("id").alias("a"), F.explode(_filed(F.col("line"), F.col("size"), edits)).alias("key"))
-    looked = near.select(F.col("id").alias("b"), F.explode(_looked_up(F.col("line"), F.col("size"), edits)).alias("key"))
-    met = filed.join(looked, "key").filter(F.col("a") != F.col("b")).select("a", "b").distinct()
-    side = lambda name: near.select(F.col("id").alias(name), F.struct("line", "first").alias(f"{name}_line"))
-    close = (met.join(side("a"), "a").join(side("b"), "b")
+    met = distinct.join(_meeting_lines(near, edits), "id")
+    rows = met.select("id", "line", "first", F.length("line").alias("size"), _letter_pairs(F.col("line")).alias("pairs")).checkpoint()
+    filed = rows.select(F.struct("id", "pairs").alias("a"), F.explode(_filed(F.col("line"), F.col("size"), edits)).alias("key"))
+    looked = rows.select(F.struct("id", "pairs").alias("b"), F.explode(_looked_up(F.col("line"), F.col("size"), edits)).alias("key"))
+    alike = F.bit_count(F.col("a.pairs").bitwiseXOR(F.col("b.pairs"))) <= 4 * edits
+    pairs = (filed.join(looked, (filed.key == looked.key) & (F.col("a.id") != F.col("b.id")) & alike)
+             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().checkpoint())
+    side = lambda name: rows.select(F.col("id").alias(name), F.struct("line", "first").alias(f"{name}_line"))
+    # Comparing takes long for so few rows, so they are spread anew.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    close = (pairs.join(side("a"), "a").join(side("b"), "b").repartition(parts).checkpoint()
              .filter(edit_distance(F.col("a_line.line"), F.col("b_line.line"), edits) <= edits))
     later = close.select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct()
     first = (distinct.select("id", "first").join(later.withColumn("near", F.lit(True)), "id", "left"))
