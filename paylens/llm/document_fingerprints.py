@@ -97,7 +97,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
             yield _batch([(last[0], *[None] * 6, part, False, True, last[1])])
 
     found = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-             .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+             .repartitionByRange(parts, order[0]).sortWithinPartitions(*order)
              .mapInArrow(work, f"{_PRINTS}, {_EDGE}").checkpoint())
     # One row per range: its last document and the first text of the next range.
     edges = found.filter("first OR last").groupBy("part").agg(

@@ -112,17 +112,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _meeting_lines(near: DataFrame, edits: int) -> DataFrame:
-    """``id`` of the lines that meet another one under some key."""
-    line, size = F.col("line"), F.col("size")
-    keyed = near.select("id", F.explode(F.concat(
-        F.transform(_filed(line, size, edits), lambda k: F.struct(k.alias("key"), F.lit(True).alias("filed"))),
-        F.transform(_looked_up(line, size, edits), lambda k: F.struct(k.alias("key"), F.lit(False).alias("filed"))))).alias("k"))
-    key = Window.partitionBy("k.key")
-    ends = lambda which: [f(F.when(which, F.col("id"))).over(key) for f in (F.min, F.max)]
-    others = F.when(F.col("k.filed"), F.struct(*[x.alias(n) for x, n in zip(ends(~F.col("k.filed")), "ab")])).otherwise(
-        F.struct(*[x.alias(n) for x, n in zip(ends(F.col("k.filed")), "ab")]))
-    return (keyed.withColumn("others", others)
-            .filter((F.col("others.a") != F.col("id")) | (F.col("others.b") != F.col("id"))).select("id").distinct())
+    """``id`` of the lines that share a key with another one; a line's own segments are among its keys."""
+    keyed = near.select("id", F.explode(_looked_up(F.col("line"), F.col("size"), edits)).alias("key"))
+    key = Window.partitionBy("key")
+    return (keyed.withColumn("least", F.min("id").over(key)).withColumn("most", F.max("id").over(key))
+            .filter("least < most").select("id").distinct())
 
 
 def _letter_pairs(line: Column) -> Column:
@@ -145,10 +139,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     """
     shared_dir(docs.sparkSession)
     lines = _lines(docs)
-    distinct = lines.groupBy("id").agg(F.first("line").alias("line"), F.min(F.struct("doc_id", "number")).alias("first"))
-    near = distinct.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
-    met = distinct.join(_meeting_lines(near, edits), "id")
-    rows = met.select("id", "line", "first", F.length("line").alias("size"), _letter_pairs(F.col("line")).alias("pairs")).checkpoint()
+    # Texts and places apart: both uses of the texts can then share one shuffle.
+    texts = lines.groupBy("id").agg(F.first("line").alias("line"))
+    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    near = texts.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
+    rows = (near.join(_meeting_lines(near, edits), "id").join(first, "id")
+            .withColumn("pairs", _letter_pairs(F.col("line"))).checkpoint())
     filed = rows.select(F.struct("id", "pairs").alias("a"), F.explode(_filed(F.col("line"), F.col("size"), edits)).alias("key"))
     looked = rows.select(F.struct("id", "pairs").alias("b"), F.explode(_looked_up(F.col("line"), F.col("size"), edits)).alias("key"))
     alike = F.bit_count(F.col("a.pairs").bitwiseXOR(F.col("b.pairs"))) <= 4 * edits
@@ -160,8 +156,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     close = (pairs.join(side("a"), "a").join(side("b"), "b").repartition(parts).checkpoint()
              .filter(edit_distance(F.col("a_line.line"), F.col("b_line.line"), edits) <= edits))
     later = close.select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct()
-    first = (distinct.select("id", "first").join(later.withColumn("near", F.lit(True)), "id", "left"))
-    return (lines.select("doc_id", "number", "id").join(first, "id")
+    return (lines.select("doc_id", "number", "id").join(first, "id").join(later.withColumn("near", F.lit(True)), "id", "left")
             .filter(F.col("near") | (F.struct("doc_id", "number") != F.col("first"))).select("doc_id", "number"))
 
 

@@ -195,7 +195,7 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+     .repartitionByRange(parts, order[0]).sortWithinPartitions(*order)
      .mapInArrow(work, "seq int, doc_ids array<long>, n_ids long, segment binary")
      .select(F.spark_partition_id().alias("part"), "*")
      .write.option("compression", "zstd").parquet(path))
