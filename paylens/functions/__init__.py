@@ -10,7 +10,6 @@ from paylens.functions.exprs import (
     seconds_between,
 )
 from paylens.functions.frames import (
-    broadcast_if_small,
     distinct_by_key,
     distinct_rows,
     latest_per_key,
@@ -24,7 +23,6 @@ __all__ = [
     "micros_between",
     "remarks_field",
     "seconds_between",
-    "broadcast_if_small",
     "distinct_by_key",
     "distinct_rows",
     "latest_per_key",

@@ -53,7 +53,7 @@ def base_units_to_decimal(amount: Column, decimals: Column) -> Column:
     is placed in the text itself, so no step rounds.
     """
     digits = F.regexp_replace(amount, r"^0+(?=\d)", "")
-    ok = amount.rlike(r"^[0-9]+$") & decimals.isNotNull()
+    ok = amount.rlike(r"\A[0-9]+\z") & decimals.isNotNull()
     # Negative decimals scale up: append zeros.
     up = F.concat(digits, F.repeat(F.lit("0"), F.greatest(-decimals, F.lit(0))))
     # Non-negative decimals: left-pad so that at least one integer digit remains.
@@ -64,7 +64,7 @@ def base_units_to_decimal(amount: Column, decimals: Column) -> Column:
     frac = F.substring(padded, int_len + F.lit(1), decimals)
     frac_kept = F.substring(frac, F.lit(1), F.lit(AMOUNT_SCALE))
     frac_rest = F.substring(frac, F.lit(AMOUNT_SCALE + 1), F.greatest(decimals, F.lit(1)))
-    lossless = F.coalesce(frac_rest.rlike(r"^0*$"), F.lit(True))
+    lossless = F.coalesce(frac_rest.rlike(r"\A0*\z"), F.lit(True))
     down = F.when(lossless, F.concat(int_part, F.lit("."), F.when(frac_kept == "", "0")
                                      .otherwise(frac_kept)))
     text = F.when(decimals < 0, up).otherwise(down)

@@ -1,4 +1,4 @@
-"""DataFrame helpers: de-duplication of replicated rows and size-checked broadcast."""
+"""DataFrame helpers: de-duplication of replicated rows."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions larger than this are joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove exact repeats (all columns equal, NULL equal to NULL).
@@ -21,7 +18,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows with equal keys are copies."""
+    """Keep one row per key, for tables whose rows with equal keys are copies.
+
+    Columns that nothing later uses are neither read nor shuffled, which removing exact
+    repeats of whole rows would need.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 
@@ -29,27 +30,12 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key; exact repeats become one row.
 
-    Built as one aggregation of ``max_by(row, struct(order))`` so that the map side
-    keeps only its latest version per key before the shuffle.
+    Each column is a ``max_by`` of its own, so that columns nothing later uses are neither
+    read nor shuffled, and the map side keeps only its latest version per key.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # Rows that tie on the order are copies in the replicated tables, so any of them
     # is the latest version; comparing whole rows as a tiebreak would only cost time.
-    rank = F.struct(*order_cols)
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("_row")))
-    return picked.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others]) \
-        .select(*df.columns)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check runs one count over the (small, aggregated) dimension. Beyond the bound
-    the frame is returned unmarked, and Spark plans a shuffle join, which adaptive
-    execution can still turn into a broadcast from measured sizes.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    return (df.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in df.columns if c not in keys])
+            .select(*df.columns))

@@ -216,7 +216,7 @@ def address_flow_rank(spark: SparkSession, root: str) -> DataFrame:
 def frequent_destination_addresses(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
     """Destination addresses receiving at least ``phi`` of confirmed transfers, in one pass."""
     dest = _confirmed_incidence(_src(spark, root), "details_destinations")
-    hits = stats.heavy_hitters(dest, "node", phi=phi)
+    hits = stats.heavy_hitters(dest, "node", phi=phi, max_error=min(0.0005, phi / 2))
     return hits.select(F.col("value").alias("address"),
                        F.col("estimate").cast("bigint").alias("transfers"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import base_units_to_decimal, contains_ci, distinct_rows
+from paylens.functions import base_units_to_decimal, contains_ci, distinct_by_key
 from paylens.operators.movements import current_payments
 from paylens.rules import DEFAULT_RULES, SETTLED_STATUSES, Rules
 
@@ -14,8 +14,8 @@ LIST_SEPARATOR = ", "
 
 
 def distinct_documents(chain_txns: DataFrame) -> DataFrame:
-    """One row per document: rows with equal ``_id`` are copies, so exact repeats go."""
-    return distinct_rows(chain_txns)
+    """One row per document: rows with equal ``_id`` are copies, so any of them will do."""
+    return distinct_by_key(chain_txns, "_id")
 
 
 def mark_topups(addresses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

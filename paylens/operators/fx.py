@@ -34,7 +34,10 @@ def usable_rates(fx_rates: DataFrame, base: str = DEFAULT_RULES.base_currency) -
                      F.col("dateday").alias("_fx_day"))
             .agg(F.max("rate").alias("_fx_rate"),
                  F.max("rawinverseamount").alias("_fx_inverse"),
-                 F.count(F.lit(1)).alias("_fx_rows")))
+                 F.count(F.lit(1)).alias("_fx_rows"))
+            # A computed day makes a join shuffle the rates anew instead of reusing this
+            # grouping; only then can adaptive execution split a busy currency-day.
+            .withColumn("_fx_day", F.date_add("_fx_day", 0)))
 
 
 def _guarded(value: Column) -> Column:
@@ -64,7 +67,8 @@ def convert_daily(df: DataFrame, fx_rates: DataFrame, amounts: dict[str, str], c
     """Multiply each ``amounts`` column by the day's rate: ``{output: input}``."""
     out = attach_daily_rate(df, fx_rates, currency, ts, base, prefix="_conv_")
     for target, source in amounts.items():
-        out = out.withColumn(target, F.col(source) * F.col("_conv_rate"))
+        # The rate comes first: with it, a doubtful rate fails even if the amount is NULL.
+        out = out.withColumn(target, F.col("_conv_rate") * F.col(source))
     return out.drop("_conv_rate", "_conv_inverse")
 
 
@@ -124,5 +128,5 @@ def convert_asof(df: DataFrame, fx_rates: DataFrame, amount: str, currency: str,
         table,
         (F.col(currency) == F.col("_fx_currency")) & (day_of(F.col(ts)) == F.col("_fx_day")),
         "left")
-    return (joined.withColumn("amount_gbp", F.col(amount) * _guarded(F.col("_fx_rate")))
+    return (joined.withColumn("amount_gbp", _guarded(F.col("_fx_rate")) * F.col(amount))
             .drop("_fx_currency", "_fx_day", "_fx_rate", "_fx_rows"))

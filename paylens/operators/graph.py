@@ -75,7 +75,8 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     ``doc_sources`` and ``doc_targets`` hold ``(doc, node)`` incidence rows; a repeated
     row adds weight. Nodes are those on at least one edge; nodes without out-edges
     spread their score uniformly; teleport is uniform. Iterates until the L1 change
-    between stored states is below ``tol``. Returns ``(node, score)``, summing to 1.
+    between stored states is below ``tol``, and raises ``RuntimeError`` if that takes more
+    than ``max_iter`` rounds. Returns ``(node, score)``, summing to 1.
 
     The mass of nodes without out-edges travels through one virtual document whose
     sources are those nodes (each with out-weight N) and whose targets are all nodes,
@@ -122,4 +123,6 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta:.3g} after {done} rounds")
     return ranks.select("node", F.col("rank").alias("score"))

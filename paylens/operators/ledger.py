@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import distinct_rows, micros_between, remarks_field
+from paylens.functions import distinct_by_key, micros_between, remarks_field
 from paylens.operators import fx
 from paylens.rules import (
     COST_TYPES,
@@ -35,12 +35,11 @@ def entry_type() -> Column:
 
 
 def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """One row per entry, exact repeats removed.
+    """One row per entry: rows with equal ``id`` are copies.
 
-    Rows with equal ``id`` are copies, so whole-row de-duplication gives one row per
-    id; it plans as a hash aggregation with map-side combining.
+    Only the columns used later are read and shuffled.
     """
-    return distinct_rows(ledger)
+    return distinct_by_key(ledger, "id")
 
 
 def real_merchant_condition(rules: Rules = DEFAULT_RULES) -> Column:
@@ -70,7 +69,7 @@ def cutover_condition(rules: Rules = DEFAULT_RULES) -> Column:
 
     Unknown (NULL) creation times make the test unknown, and such rows drop.
     """
-    before = entry_type().isin(*CUTOVER_TYPES) & (F.col("createdat") < F.lit(rules.cutover))
+    before = entry_type().isin(*CUTOVER_TYPES) & (F.col("createdat") < F.lit(rules.cutover.isoformat(" ")).cast("timestamp_ntz"))
     return ~before
 
 

@@ -78,7 +78,8 @@ def read_source(spark: SparkSession, name: str, location: str,
     """Scan one source export at ``location`` with its declared schema.
 
     ``fmt`` is any Spark batch format (parquet, orc, json, csv); a name registered in
-    the catalog can be read with ``fmt="table"``.
+    the catalog can be read with ``fmt="table"``. A malformed value in a text export (CSV
+    or JSON) fails the read; ``options={"mode": "PERMISSIVE"}`` reads it as NULL instead.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown source {name!r}")
@@ -87,6 +88,8 @@ def read_source(spark: SparkSession, name: str, location: str,
         return df.select([df[f.name].cast(f.dataType).alias(f.name)
                           for f in SCHEMAS[name].fields])
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", "FAILFAST")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(location)
