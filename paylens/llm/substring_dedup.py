@@ -151,7 +151,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
         doc = order[s.document(s.sent)]
         at = np.argsort(group, kind="stable")
         names, starts = np.unique(group[at], return_index=True)
-        cuts = np.split(at, starts[1:])
+        cuts = np.split(at, starts[1:]) if len(names) else []
         return pa.table({
             "group": pa.array(names), "batch": pa.array([table["batch"][0].as_py()] * len(names), pa.int64()),
             "path": pa.array([_planes(np.diff(s.sent_path[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
         return pa.table({"batch": table["batch"], "group": table["group"], "later": pa.array(
             [np.packbits(x).tobytes() for x in np.split(later, sizes[:-1])], pa.binary())})
 
-    def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         ids, order, raw = _sorted_batch(table)
         s = Suffixes(order, raw, length)
         group = s.groups(common, groups)
