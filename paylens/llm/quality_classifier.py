@@ -83,13 +83,14 @@ def _logistic(x: float) -> float:
     return 1 / (1 + math.exp(-max(-35.0, min(35.0, x))))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, epochs: int = 4,
+def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, steps: int = 24_000,
           buckets: int = 1 << 18) -> np.ndarray:
     """Weights learnt from at most ``sample`` labelled documents, with the intercept last.
 
     ``labels`` holds ``doc_id`` and ``label`` (0 or 1); other rows of it are left out. The
     sample is the labelled rows with the smallest hashes of ``doc_id``. Only their hashed
-    features come to the driver, whose memory is so bounded by ``sample``. Without any
+    features come to the driver, whose memory is so bounded by ``sample``. It is gone through
+    in full until at least ``steps`` updates are made, so few labels are learnt as well. Without any
     labelled text all weights are zero, which scores every text 0.5.
     """
     chosen = (labels.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -110,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, epochs: int =
             .sort_by([("doc_id", "ascending"), ("label", "ascending"), ("at", "ascending")]).to_pylist())
     learner, order = Learner(buckets), np.random.default_rng(0)
     examples = [(np.frombuffer(r["at"], np.int32), np.frombuffer(r["value"], np.float32), r["label"]) for r in rows]
-    for _ in range(epochs):
+    for _ in range(-(-steps // len(examples)) if examples else 0):
         for k in order.permutation(len(examples)):
             learner.learn(*examples[k])
     return learner.weights().astype(np.float32)
