@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = build_session(args.master)
     if args.job == "build_marts":
-        # Stores both marts under the output folder itself.
+        # Stores its tables under the output folder itself.
         jobs.build_marts(spark, args.root, args.out)
     else:
         getattr(jobs, args.job)(spark, args.root).write.mode("overwrite").format(args.format).save(args.out)

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions import first_of_month, latest_per_key
 from paylens.operators import audit, chain, fx, graph, ledger, merchants, movements, revenue, stats
 from paylens.plans import marts, reports
 from paylens.rules import DEFAULT_RULES, Rules
 from paylens.session import apply_job_conf, run_folder, shared_dir
-from paylens.sources import Sources, flatten_chain_documents, materialize, unnest_child, write_table
+from paylens.sources import (Sources, flatten_chain_documents, materialize, parse_export_lines, unnest_child,
+                             write_table)
 from paylens.sources.tables import KEYS
+from paylens.streaming.keyed_table import create_keyed_table, merge_latest, read_keyed_table
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -60,21 +63,28 @@ def reconciled_labels(spark: SparkSession, root: str, rules: Rules = DEFAULT_RUL
                     "gross_revenue_in_gbp", "cost_in_gbp", "net_revenue_in_gbp")
 
 
-def build_marts(spark: SparkSession, root: str, out: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store the payments mart, build the revenue mart from the stored copy, store it too.
+def build_marts(spark: SparkSession, root: str, out: str | None = None,
+                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store the payments mart, the classified ledger and the revenue mart; report their months.
 
-    Both marts are written under ``out`` (``payments_mart/`` and ``revenue_mart/``),
-    partitioned by calendar month so that reads of a period prune folders; the revenue
-    mart reads the payments mart back as a stored relation, which also cuts the plan's
-    lineage. Returns the stored revenue mart.
+    The three tables are written under ``out`` (a fresh folder under the shared directory
+    by default) as ``payments_mart``, ``ledger_revenue_entries`` and ``revenue_mart``,
+    partitioned by calendar month so that reads of a period prune folders; a second run
+    replaces them. The revenue mart reads the other two back as stored relations, which
+    also cuts the plan's lineage. Returns rows, ids and GBP total per table and month.
     """
-    src = _src(spark, root)
-    month = F.date_format(F.col("createdat"), "yyyy-MM")
-    pm = marts.payments_mart(src, rules).withColumn("month", month)
-    stored_pm = materialize(pm, f"{out}/payments_mart", ["month"]).drop("month")
-    rm = marts.revenue_mart(stored_pm, marts.ledger_revenue_entries(src, rules))
-    rm = rm.withColumn("month", F.date_format(F.col("datetime"), "yyyy-MM"))
-    return materialize(rm, f"{out}/revenue_mart", ["month"]).drop("month")
+    src, out = _src(spark, root), out or run_folder(spark, "marts")
+
+    def store(name: str, df: DataFrame, time: str) -> DataFrame:
+        return materialize(df.withColumn("month", first_of_month(F.col(time))), f"{out}/{name}", ["month"])
+
+    mart = store("payments_mart", marts.payments_mart(src, rules), "createdat")
+    entries = store("ledger_revenue_entries", marts.ledger_revenue_entries(src, rules), "createdat")
+    result = store("revenue_mart", marts.revenue_mart(mart.drop("month"), entries.drop("month")), "datetime")
+    return audit.union_all([
+        reports.stored_months("payments_mart", mart, "paymentid", "deposit_amount_gbp"),
+        reports.stored_months("ledger_revenue_entries", entries, "transactionid", "amount_gbp"),
+        reports.stored_months("revenue_mart", result, "transactionid", "net_revenue_in_gbp")])
 
 
 # One row per payment: the models' intended grain, with top-up marks merged and the
@@ -120,16 +130,30 @@ def chain_confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
 
 # Chain documents ---------------------------------------------------------------------
 
-def load_chain_documents(spark: SparkSession, root: str) -> DataFrame:
+def load_chain_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten chain documents (declared schema), store the flat table, and read it back.
 
-    The table is written to a fresh folder under the session's shared checkpoint
-    directory.
+    The table is written to ``out``, by default a fresh folder under the session's shared
+    checkpoint directory.
     """
-    flat = flatten_chain_documents(_src(spark, root).chain_txns)
-    path = run_folder(spark, "chain-documents")
-    write_table(flat, path)
-    return spark.read.schema(flat.schema).parquet(path)
+    return materialize(flatten_chain_documents(_src(spark, root).chain_txns),
+                       out or run_folder(spark, "chain-documents"))
+
+
+def ingest_chain_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load raw export lines of nested transfer documents; return the newest version of each.
+
+    Writes four tables under ``out`` (a fresh folder under the shared directory by default):
+    ``documents``, their address lists as ``sources`` and ``destinations``, and
+    ``quarantine`` with every line that is not one complete document.
+    """
+    lines, out = parse_export_lines(_src(spark, root).chain_exports), out or run_folder(spark, "chain-exports")
+    write_table(lines.filter("NOT is_valid").select("lineid", "body"), f"{out}/quarantine")
+    newest = latest_per_key(lines.filter("is_valid").drop("is_valid", "body"), "doc_id", ["updatedat", "lineid"])
+    docs = materialize(newest, f"{out}/documents")
+    for side in ("sources", "destinations"):
+        write_table(unnest_child(docs, side, "doc_id", "doc_id", "position"), f"{out}/{side}")
+    return docs
 
 
 def chain_destinations(spark: SparkSession, root: str) -> DataFrame:
@@ -422,23 +446,64 @@ def ledger_validation_labels(spark: SparkSession, root: str) -> DataFrame:
     return v.select("id", "is_valid", "reasons")
 
 
-def ledger_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Check entries; store valid ones and quarantined ones (with reasons) as two tables.
+def ledger_validation_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check entries and store them by outcome, quarantined ones with their reasons.
 
-    Both tables go to a fresh folder under the shared checkpoint directory
-    (``valid/`` and ``quarantine/``); the result reads them back as
-    ``(id, is_valid, reasons)``.
+    One pass writes both outcomes under ``out`` (a fresh folder under the shared checkpoint
+    directory by default) as ``is_valid=true`` and ``is_valid=false``; the result reads
+    them back as ``(id, is_valid, reasons)``.
     """
     v = ledger.validate_entries(_src(spark, root).ledger_entries)
-    folder = run_folder(spark, "ledger-validation")
-    cols = ledger.LEDGER_COLUMNS
-    write_table(v.filter(F.col("is_valid")).select(*cols), f"{folder}/valid")
-    write_table(v.filter(~F.col("is_valid")).select(*cols, "reasons"), f"{folder}/quarantine")
-    valid = spark.read.parquet(f"{folder}/valid").select(
-        "id", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reasons"))
-    bad = spark.read.parquet(f"{folder}/quarantine").select(
-        "id", F.lit(False).alias("is_valid"), "reasons")
-    return valid.unionByName(bad)
+    stored = materialize(v.select(*ledger.LEDGER_COLUMNS, "reasons", "is_valid"),
+                         out or run_folder(spark, "ledger-validation"), ["is_valid"])
+    return stored.select("id", "is_valid", "reasons")
+
+
+def attribute_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant, payment and net revenue effect of every manual adjustment.
+
+    Summing ``net_effect_gbp`` where ``in_revenue`` is false sizes what revenue reports
+    leave out.
+    """
+    return reports.attribute_adjustments(_src(spark, root))
+
+
+def legal_entity_month_close(spark: SparkSession, root: str, close_days: int = 5) -> DataFrame:
+    """Monthly revenue of each legal entity as booked at close, and its later restatement."""
+    return reports.legal_entity_month_close(_src(spark, root), close_days)
+
+
+def revenue_refresh(spark: SparkSession, root: str, since: str = "2021-01-01 00:00:00",
+                    out: str | None = None, parts: int = 64) -> DataFrame:
+    """Bring stored revenue per transaction up to date with entries that arrived from ``since`` on.
+
+    The table under ``out`` (a fresh folder under the shared directory by default) first
+    holds the revenue of earlier entries; then only the transactions that later entries
+    touch are replaced. Repeating a refresh changes nothing. Returns each touched
+    transaction's entry counts and net revenue before and after. Read the table with
+    ``stored_revenue``.
+    """
+    buckets = reports.ledger_buckets(_src(spark, root))
+    early = F.col("synced_at") < F.lit(since).cast("timestamp_ntz")
+    out = out or run_folder(spark, "revenue")
+    create_keyed_table(spark, out, parts)
+    touched = buckets.filter(~early).select("transactionid").distinct()
+    affected = buckets.join(touched, "transactionid", "left_semi")
+    after = revenue.revenue_by_transaction(affected)
+    for load, rows in enumerate((revenue.revenue_by_transaction(buckets.filter(early)), after)):
+        merge_latest(rows.withColumn("load", F.lit(load)), out, "transactionid", ["load"])
+    before = revenue.revenue_by_transaction(affected.filter(early)).select(
+        "transactionid", F.col("net_revenue_in_gbp").alias("net_before"))
+    counts = affected.groupBy("transactionid").agg(
+        F.count_if(early).alias("entries_before"), F.count_if(~early).alias("entries_new"))
+    return (counts.join(after, "transactionid").join(before, "transactionid", "left")
+            .select("transactionid", "entries_before", "entries_new", "net_before",
+                    F.col("net_revenue_in_gbp").alias("net_after")))
+
+
+def stored_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The table that ``revenue_refresh`` keeps under ``root``: revenue per transaction."""
+    return read_keyed_table(spark, root, revenue.BY_TRANSACTION_SCHEMA)
 
 
 def ledger_amount_anomalies(spark: SparkSession, root: str, threshold: float = 10.0) -> DataFrame:

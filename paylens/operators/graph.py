@@ -64,8 +64,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .select("node", F.coalesce("_label", "node").alias("component")))
 
 
-# Name of the virtual document that carries the mass of nodes without out-edges.
+# Name of the virtual document that carries the mass of nodes without out-edges, and the
+# number of documents that hand it on, each to its share of all nodes.
 _SPREAD_DOC = "\u0000spread"
+_SPREAD_OVER = 64
 
 
 def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.85,
@@ -80,7 +82,8 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
 
     The mass of nodes without out-edges travels through one virtual document whose
     sources are those nodes (each with out-weight N) and whose targets are all nodes,
-    so a round reads the previous ranks once. ``rounds_per_store`` rounds are chained
+    so a round reads the previous ranks once; it hands the mass on through many documents,
+    so that no key holds all nodes. ``rounds_per_store`` rounds are chained
     into one plan and then stored with a reliable checkpoint.
     """
     spark = doc_sources.sparkSession
@@ -98,9 +101,12 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
     spread = F.lit(_SPREAD_DOC)
+    handed_on = F.concat(spread, F.pmod(F.hash("node"), F.lit(_SPREAD_OVER)).cast("string"))
+    names = F.when(F.col("doc") == spread, F.array(*[F.lit(f"{_SPREAD_DOC}{k}") for k in range(_SPREAD_OVER)])) \
+        .otherwise(F.array("doc"))
     src_all = _store(src.select("doc", "node").unionByName(
         nodes.filter(F.col("out_w").isNull()).select(spread.alias("doc"), "node")))
-    dst_all = _store(dst.unionByName(nodes.select(spread.alias("doc"), "node")))
+    dst_all = _store(dst.unionByName(nodes.select(handed_on.alias("doc"), "node")))
     # Each rank row carries its node's out-weight, so a round needs no extra join.
     weights = _store(nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w")))
     ranks = _store(weights.select("node", "_w", F.lit(1.0 / n).alias("rank")))
@@ -111,7 +117,8 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
         step = ranks
         for _ in range(min(rounds_per_store, max_iter - done)):
             share = step.select("node", (F.col("rank") / F.col("_w")).alias("_share"))
-            mass = src_all.join(share, "node").groupBy("doc").agg(F.sum("_share").alias("_mass"))
+            mass = src_all.join(share, "node").groupBy("doc").agg(F.sum("_share").alias("_mass")) \
+                .select(F.explode(names).alias("doc"), "_mass")
             contrib = dst_all.join(mass, "doc").groupBy("node").agg(F.sum("_mass").alias("_in"))
             step = (weights.join(contrib, "node", "left")
                     .select("node", "_w",

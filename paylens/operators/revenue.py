@@ -54,6 +54,15 @@ def side_counts() -> list[Column]:
             F.count(F.when(side == "DEBIT", 1)).alias("debit_entries")]
 
 
+# Columns of ``revenue_by_transaction``.
+BY_TRANSACTION_SCHEMA = (
+    "transactionid string, ledger_createdat timestamp_ntz, fee_amount_gbp double, network_fee_amount_gbp double, "
+    "network_fee_coverage_amount_gbp double, topup_external_amount_gbp double, "
+    "transfer_external_amount_gbp double, network_internal_amount_gbp double, fee_refund_amount_gbp double, "
+    "network_fee_refund_amount_gbp double, fx_amount_gbp double, gross_revenue_in_gbp double, "
+    "cost_in_gbp double, net_revenue_in_gbp double, credit_entries long, debit_entries long")
+
+
 def revenue_by_transaction(buckets: DataFrame) -> DataFrame:
     """Per ledger transaction id: bucket sums, gross, cost, net, side counts, first time."""
     grouped = buckets.groupBy("transactionid").agg(

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from paylens.functions import day_of, first_of_month, seconds_between
+from paylens.functions import day_of, first_of_month, remarks_field, seconds_between
 from paylens.functions import distinct_by_key
 from paylens.operators import chain, fx, ledger, merchants, movements, revenue
 from paylens.plans.marts import movement_gbp_amounts
-from paylens.rules import DEFAULT_RULES, OPEN_STATUSES, Rules
+from paylens.rules import COST_TYPES, DEFAULT_RULES, GROSS_MINUS_GBP, GROSS_PLUS_GBP, OPEN_STATUSES, Rules
 from paylens.sources import Sources
 
 
@@ -321,3 +321,63 @@ def mart_row_multiplication(mart: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("topup_groups"),
                  F.max("_n").cast("bigint").alias("route_rows"))
             .filter(F.col("mart_rows") > 1))
+
+
+def stored_months(name: str, stored: DataFrame, key: str, amount: str) -> DataFrame:
+    """Rows, distinct ids and GBP total of a stored mart per ``month``."""
+    return (stored.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("ids"),
+                                        F.sum(amount).alias("total_gbp"))
+            .select(F.lit(name).alias("mart"), "month", "row_count", "ids", "total_gbp"))
+
+
+def attribute_adjustments(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per manual adjustment: its merchant, payment and effect on net revenue.
+
+    Merchant and payment are the entry's own, or else those named in its remarks, and NULL
+    if they do not exist. ``in_revenue`` says whether the revenue scope keeps the entry.
+    """
+    d = rules.remarks_delimiter
+    entries = ledger.attach_amount_gbp(
+        ledger.distinct_entries(src.ledger_entries.filter(F.col("remarks").contains(d))), src.fx_rates, rules)
+    kind, gbp = ledger.entry_type(), F.col("amount_gbp")
+    effect = (F.when(kind.isin(*GROSS_PLUS_GBP), gbp).when(kind.isin(*GROSS_MINUS_GBP, *COST_TYPES), -gbp)
+              .otherwise(F.lit(0.0)))
+    found = entries.select(
+        "id", F.coalesce("merchantid", remarks_field(F.col("remarks"), 2, d)).alias("_merchant"),
+        "transactionid", remarks_field(F.col("remarks"), 5, d).alias("_named"),
+        F.coalesce(ledger.scope_condition(rules), F.lit(False)).alias("in_revenue"), "amount_gbp",
+        effect.alias("net_effect_gbp"))
+    # A computed id makes each join shuffle the known ids anew instead of reusing their
+    # grouping; only then can adaptive execution split an id with very many adjustments.
+    known = (src.payments.select("id").unionByName(src.settlements.select(F.col("transactionid").alias("id")))
+             .distinct().select(F.concat("id", F.lit("")).alias("id")))
+    return (found.join(src.merchants.select(F.col("id").alias("merchantid")), F.col("_merchant") == F.col("merchantid"), "left")
+            .join(known.withColumnRenamed("id", "_own"), F.col("transactionid") == F.col("_own"), "left")
+            .join(known.withColumnRenamed("id", "_other"), F.col("_named") == F.col("_other"), "left")
+            .select("id", "merchantid", F.coalesce("_own", "_other").alias("paymentid"), "in_revenue", "amount_gbp",
+                    "net_effect_gbp"))
+
+
+def legal_entity_month_close(src: Sources, close_days: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Revenue per legal entity and month at close, ``close_days`` after the month's end, and now.
+
+    Entries that arrived from the close on are late and make up the restatement. Entries are
+    summed per merchant before merchants are looked up.
+    """
+    month = first_of_month(F.col("createdat"))
+    close = F.date_add(F.add_months(month, 1), close_days).cast("timestamp_ntz")
+    sums = revenue.with_measures(
+        ledger_buckets(src, rules).filter(F.col("createdat").isNotNull())
+        .groupBy("merchantid", month.alias("month"), (F.col("synced_at") >= close).alias("late"))
+        .agg(*revenue.bucket_sums(), F.count(F.lit(1)).alias("entries")), zero_nulls=True)
+    entity = merchants.merchant_clients(src.merchants, src.merchant_routes, src.legal_entities, src.client_names,
+                                        rules).select("merchantid", "legal_entity")
+    total = lambda column, when: F.sum(F.when(when, F.col(column)).otherwise(F.lit(0.0)))
+    late, on_time = F.col("late"), ~F.col("late")
+    return (sums.join(entity, "merchantid", "left").groupBy("legal_entity", "month")
+            .agg(total("gross_revenue_in_gbp", on_time).alias("gross_at_close"),
+                 total("cost_in_gbp", on_time).alias("cost_at_close"),
+                 total("net_revenue_in_gbp", on_time).alias("net_at_close"),
+                 total("net_revenue_in_gbp", late).alias("restatement"),
+                 F.sum("net_revenue_in_gbp").alias("net_now"),
+                 F.sum(F.when(late, F.col("entries")).otherwise(0)).alias("late_entries")))

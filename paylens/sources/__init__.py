@@ -4,6 +4,7 @@ from paylens.sources.tables import SCHEMAS, Sources, read_source, read_table
 from paylens.sources.documents import (
     CHAIN_DOCUMENT_SCHEMA,
     flatten_chain_documents,
+    parse_export_lines,
     read_transaction_documents,
     unnest_child,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "read_table",
     "CHAIN_DOCUMENT_SCHEMA",
     "flatten_chain_documents",
+    "parse_export_lines",
     "read_transaction_documents",
     "unnest_child",
     "materialize",

@@ -48,6 +48,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", S), ("transactionid", S), ("transactiontype", S), ("amount", D),
         ("currency", S), ("debitcredit", S), ("createdat", TS), ("merchantid", S),
         ("accountid", S), ("paymentmethod", S), ("remarks", S), ("synced_at", TS)),
+    "payment_deletions": _schema(("id", S), ("deletedat", TS), ("synced_at", TS)),
+    "chain_exports": _schema(("lineid", L), ("exportfile", S), ("landed_at", TS), ("body", S)),
     "fx_rates": _schema(
         ("dateday", T.DateType()), ("basecurrency", S), ("targetcurrency", S),
         ("rate", D), ("rawinverseamount", D)),

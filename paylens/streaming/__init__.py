@@ -6,19 +6,25 @@ restart neither loses nor repeats rows.
 """
 
 from paylens.streaming.jobs import (
+    HOURLY_SCHEMA,
     append_unique,
     daily_revenue_stream,
     hourly_fee_stream,
     read_landing,
-    read_upsert_log,
+    read_live_rows,
+    upsert_and_delete,
     upsert_latest,
 )
+from paylens.streaming.keyed_table import read_keyed_table
 
 __all__ = [
+    "HOURLY_SCHEMA",
     "append_unique",
     "daily_revenue_stream",
     "hourly_fee_stream",
     "read_landing",
-    "read_upsert_log",
+    "read_keyed_table",
+    "read_live_rows",
+    "upsert_and_delete",
     "upsert_latest",
 ]

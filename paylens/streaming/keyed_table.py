@@ -1,0 +1,81 @@
+"""A stored table with one row per key that batches are merged into.
+
+Rows are split into parts by a hash of the key. Every part has two slots, of which one is
+current. A merge reads the parts that the batch touches, writes them to their other slots,
+and then switches all of them at once by appending one row, the new list of current slots,
+to ``versions``. A merge that stops half way leaves the old version in place, and merging a
+batch twice changes nothing. Storage stays below twice the table. A reader that is still
+at work when two more merges have touched its parts must read again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART, SLOT = "_part", "_slot"
+_VERSIONS = "version long, slots array<int>"
+_EMPTY = -1
+
+
+def create_keyed_table(spark: SparkSession, target: str, parts: int = 64) -> None:
+    """Start an empty table under ``target`` unless there is one; ``parts`` stays fixed.
+
+    A part is merged by one task, so choose enough parts for each to be a few hundred
+    megabytes.
+    """
+    (spark.createDataFrame([(0, [_EMPTY] * parts)], _VERSIONS).coalesce(1)
+     .write.mode("ignore").parquet(f"{target}/versions"))
+
+
+def _current(spark: SparkSession, target: str) -> tuple[int, list[int]]:
+    versions = spark.read.schema(_VERSIONS).parquet(f"{target}/versions")
+    found = versions.agg(F.max(F.struct("version", "slots")).alias("v")).first()["v"]
+    return found["version"], list(found["slots"])
+
+
+def _read_parts(spark: SparkSession, target: str, slots: list[int], parts: Sequence[int],
+                schema: T.StructType | str) -> DataFrame:
+    paths = [f"{target}/rows/{SLOT}={slots[p]}/{PART}={p}" for p in parts if slots[p] != _EMPTY]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_keyed_table(spark: SparkSession, target: str, schema: T.StructType | str) -> DataFrame:
+    """The current version of the table, with the columns of ``schema``."""
+    slots = _current(spark, target)[1]
+    return _read_parts(spark, target, slots, range(len(slots)), schema)
+
+
+def merge_latest(batch: DataFrame, target: str, key: str, order: Sequence[str],
+                 greatest: Sequence[str] = ()) -> None:
+    """Merge ``batch`` so that each key keeps its row with the greatest ``order`` values.
+
+    Columns in ``greatest`` keep their own greatest value instead. Rows in which the first
+    ``order`` column is NULL only contribute to those.
+    """
+    spark = batch.sparkSession
+    version, slots = _current(spark, target)
+    part = F.pmod(F.xxhash64(key), F.lit(len(slots))).cast("int")
+    batch = batch.persist()
+    try:
+        touched = sorted(r[0] for r in batch.select(part).distinct().collect())
+        if not touched:
+            return
+        rank = F.when(F.col(order[0]).isNotNull(), F.struct(*order))
+        columns = [F.max(c).alias(c) if c in greatest else F.max_by(c, rank).alias(c)
+                   for c in batch.columns if c != key]
+        # One shuffle by part serves both the grouping and the write of one file a part.
+        merged = (_read_parts(spark, target, slots, touched, batch.schema).unionByName(batch)
+                  .withColumn(PART, part).repartition(PART).groupBy(PART, key).agg(*columns))
+        for p in touched:
+            slots[p] = 0 if slots[p] == _EMPTY else 1 - slots[p]
+        (merged.withColumn(SLOT, F.get(F.array(*map(F.lit, slots)), F.col(PART)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SLOT, PART).parquet(f"{target}/rows"))
+        (spark.createDataFrame([(version + 1, slots)], _VERSIONS).coalesce(1)
+         .write.mode("append").parquet(f"{target}/versions"))
+    finally:
+        batch.unpersist()

@@ -13,7 +13,7 @@ import pandas as pd
 
 # Source tables registered as DuckDB views.
 SOURCE_TABLES = (
-    "payments", "settlements", "addresses", "chain_txns", "ledger_entries", "fx_rates",
+    "payments", "settlements", "addresses", "chain_txns", "ledger_entries", "payment_deletions", "chain_exports", "fx_rates",
     "merchants", "merchant_routes", "legal_entities", "client_names",
 )
 

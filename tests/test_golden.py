@@ -155,15 +155,18 @@ def test_per_payment_grain_counts_each_entry_once(spark, data_dir):
     drift = {r["bucket"]: r["drift"] for r in jobs.revenue_bucket_drift(
         spark, folder, jobs.PER_PAYMENT).collect()}
     assert all(abs(v or 0.0) < 1e-6 for v in drift.values()), drift
-    default = jobs.revenue_bucket_drift(spark, folder).filter(F.abs("drift") > 1e-6).count()
-    assert default >= 0
+    # The default grain repeats payments, and so counts some of their revenue again.
+    assert jobs.revenue_bucket_drift(spark, folder).filter(F.abs("drift") > 1e-6).count() > 0
 
 
 def test_stored_marts_match_the_single_plan(spark, golden, tmp_path):
     import compare
-    stored = jobs.build_marts(spark, golden, str(tmp_path / "marts"))
+    for _ in range(2):  # a second run replaces the tables
+        report = jobs.build_marts(spark, golden, str(tmp_path / "marts")).collect()
+    stored = spark.read.parquet(str(tmp_path / "marts" / "revenue_mart"))
     direct = jobs.revenue_mart(spark, golden)
+    assert sum(r.row_count for r in report if r.mart == "revenue_mart") == direct.count()
     assert compare.diff(compare.spark_rows(stored.select(*direct.columns)),
                         compare.spark_rows(direct)) is None
     months = sorted(p.name for p in (tmp_path / "marts" / "payments_mart").iterdir() if p.is_dir())
-    assert months == ["month=2021-03"]
+    assert months == ["month=2021-03-01"]

@@ -9,7 +9,7 @@ from paylens import jobs
 from paylens.oracle import ORACLE_SQL
 
 # Jobs that run as streams are checked with their replay harness elsewhere.
-STREAMED = {"payments_cdc_merge", "ledger_stream_dedupe", "ledger_hourly_fee_stream"}
+STREAMED = {"payments_cdc_merge", "payments_cdc_deletions", "ledger_stream_dedupe", "ledger_hourly_fee_stream"}
 # Job functions whose name differs from the result they produce.
 ALIASES = {"movements": "movements_table"}
 # Jobs that convert amounts at daily rates; conflicting usable rates make them fail.
@@ -20,6 +20,7 @@ CONVERTING = {
     "take_rate_by_merchant_month", "top_merchants_by_net_revenue", "vendor_payment_volume",
     "payments_mart", "revenue_mart", "payments_mart_per_payment", "revenue_mart_per_payment",
     "ledger_revenue_entries", "reconciled_labels", "ledger_rollup", "unconverted_revenue",
+    "attribute_adjustments", "legal_entity_month_close", "revenue_refresh",
     "merchant_monthly_statement", "revenue_bucket_drift", "mart_row_multiplication",
 }
 BATCH = sorted(n for n in ORACLE_SQL if n not in STREAMED)

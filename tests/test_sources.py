@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from paylens.sources import flatten_chain_documents, materialize, read_transaction_documents, unnest_child
+from paylens.sources import flatten_chain_documents, materialize, parse_export_lines, read_transaction_documents, unnest_child
 
 # A made-up transfer document in the document store's export format.
 DOCUMENT = {
@@ -72,3 +72,19 @@ def test_sources_with_reader_options(spark, tmp_path):
     df.write.option("header", "true").csv(str(tmp_path / "legal_entities.csv"))
     src = Sources(spark, str(tmp_path), "csv", {"header": "true"})
     assert [tuple(r) for r in src.legal_entities.collect()] == [(1, "Entity One", "GB")]
+
+
+def test_export_lines_are_whole_or_quarantined(spark):
+    # Made-up export lines, most of them broken on purpose.
+    text = json.dumps(DOCUMENT)
+    bare = dict(DOCUMENT, details={"sources": []}, extra={"x": [1]}, createdAt={"$date": "2021-03-01T09:59:00.5Z"})
+    del bare["minedTimestamp"]
+    bodies = [text, json.dumps(bare, indent=2), text[:-1], text[:90], text + "x", text + text, f"{text},{text}", f"[{text}]",
+              "", "  ", None, "stray", "{}", "null", text + "}", text + "]", json.dumps(dict(DOCUMENT, _id=None)),
+              json.dumps(dict(DOCUMENT, updatedAt={"$date": None})), json.dumps(dict(DOCUMENT, createdAt={"$date": "soon"}))]
+    lines = spark.createDataFrame(list(enumerate(bodies)), "lineid long, body string")
+    rows = parse_export_lines(lines).orderBy("lineid").collect()
+    assert [r.lineid for r in rows if r.is_valid] == [0, 1]
+    assert rows[0].sources == ["S1", "s2"] and rows[0].amount == "1500000" and str(rows[0].minedtimestamp).endswith(".123000")
+    assert rows[1].sources == [] and rows[1].destinations is None and rows[1].minedtimestamp is None
+    assert str(rows[1].createdat) == "2021-03-01 09:59:00.500000"
