@@ -141,9 +141,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     lines = _lines(docs)
     # Texts and places apart: both uses of the texts can then share one shuffle.
     texts = lines.groupBy("id").agg(F.first("line").alias("line"))
-    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times"))
     near = texts.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
-    rows = (near.join(_meeting_lines(near, edits), "id").join(first, "id")
+    rows = (near.join(_meeting_lines(near, edits), "id").join(first.drop("times"), "id")
             .withColumn("pairs", _letter_pairs(F.col("line"))).checkpoint())
     filed = rows.select(F.struct("id", "pairs").alias("a"), F.explode(_filed(F.col("line"), F.col("size"), edits)).alias("key"))
     looked = rows.select(F.struct("id", "pairs").alias("b"), F.explode(_looked_up(F.col("line"), F.col("size"), edits)).alias("key"))
@@ -156,7 +156,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     close = (pairs.join(side("a"), "a").join(side("b"), "b").repartition(parts).checkpoint()
              .filter(edit_distance(F.col("a_line.line"), F.col("b_line.line"), edits) <= edits))
     later = close.select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct()
-    return (lines.select("doc_id", "number", "id").join(first, "id").join(later.withColumn("near", F.lit(True)), "id", "left")
+    # Stored, and without the many lines that occur once: a very common line can then be split.
+    repeats = (first.join(later.withColumn("near", F.lit(True)), "id", "left")
+               .filter(F.col("near") | (F.col("times") > 1)).select("id", "first", "near").checkpoint())
+    return (lines.select("doc_id", "number", "id").join(repeats, "id")
             .filter(F.col("near") | (F.struct("doc_id", "number") != F.col("first"))).select("doc_id", "number"))
 
 
