@@ -12,7 +12,7 @@ another only if merging the two together gives just these two.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,6 +30,20 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 _CACHED = 500_000
 
 
+class _Words(dict):
+    """Ids by word, found when first asked for and remembered while there is room."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) < _CACHED:
+            self[word] = ids
+        return ids
+
+
 class Pieces:
     """A SentencePiece model's vocabulary with its own encoder and decoder."""
 
@@ -53,7 +67,7 @@ class Pieces:
         self.lowest = min(self.scores.values()) - 10
         # No piece goes on after a space within it: words can be encoded one by one.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(self._encode_word)
         self.follows = lru_cache(200_000)(self._follows)
         self.spelled = [b""] * len(proto.pieces)
         for i, p in normal:
@@ -136,15 +150,12 @@ class Pieces:
         escaped = self.prefix + text.replace(" ", SPACE)
         if not self.by_word:
             return self._encode_word(escaped)
-        words, known = _WORD.findall(escaped), self.words
-        new = set(words).difference(known)
-        for word in new:
-            known[word] = self._encode_word(word)
-        ids = b"".join(map(known.__getitem__, words))
-        if len(known) > _CACHED:
-            for word in new:
-                del known[word]
-        return ids
+        if self.prefix and "  " not in text and text[0] != " ":
+            # Every word has just one space before it, counting the first one's prefix.
+            words = (SPACE + text.replace(" ", f" {SPACE}")).split(" ")
+        else:
+            words = _WORD.findall(escaped)
+        return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding puts before it."""
