@@ -195,6 +195,27 @@ def test_piece_ids_equal_the_models_own():
         assert ids.tolist() == own.encode(text) and pieces.decode(ids) == text
 
 
+def test_unigram_search_finds_the_highest_sum():
+    from sentencepiece import sentencepiece_model_pb2 as model_pb2
+    rng = random.Random(6)
+    model = model_pb2.ModelProto()
+    model.trainer_spec.model_type = model_pb2.TrainerSpec.UNIGRAM
+    model.normalizer_spec.remove_extra_whitespaces = False
+    model.pieces.add(piece="<unk>", type=model_pb2.ModelProto.SentencePiece.UNKNOWN)
+    for piece in ["\u2581", "a", "b", "ab", "ba", "aab", "bab", "abba", "c\u0301a"]:  # "c" has no piece of its own
+        model.pieces.add(piece=piece, score=-rng.uniform(1, 9))
+    pieces = sentence_pieces.Pieces(model.SerializeToString())
+    score = lambda found: sum(pieces.scores.get(p, pieces.lowest) for p in found)
+    for size in [1, 2, 5, 30, 400]:
+        text = "".join(rng.choice("aaabbbc\u0301z") for _ in range(size))
+        best = [0.0]
+        for end in range(1, size + 1):
+            best.append(max(best[k] + pieces.scores.get(text[k:end], pieces.lowest) for k in range(max(0, end - 4), end)
+                            if text[k:end] in pieces.scores or end - k == 1))
+        found = list(pieces.search(text))
+        assert "".join(found) == text and score(found) == pytest.approx(best[-1])
+
+
 def test_rules_and_ablations(spark):
     rows = [(1, "a b c d a b c x"), (2, "# $ word\nword\nword"), (3, None), (4, " ".join(f"w{i}" for i in range(60)))]
     ledger = quality_rules.rule_ledger(_table(spark, rows)).cache()
