@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,10 @@ from paylens.llm.words import run_hashes, utf8_texts
 from paylens.session import shared_dir
 
 BITS = 256
-_BLOCKS = 8
+# Bits in which a block may differ when fingerprints are looked up by it.
+_FLIPS = 2
+# Rows that are searched at once, and pairs that are compared at once.
+_CELL_ROWS, _PAIRS = 1 << 18, 1 << 19
 # Odd multipliers that spread one 64-bit hash over four words of a fingerprint.
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _VOTE_ROWS = 1 << 14
@@ -96,9 +100,9 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
         if last is not None:
             yield _batch([(last[0], *[None] * 6, part, False, True, last[1])])
 
-    found = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-             .repartitionByRange(parts, order[0]).sortWithinPartitions(*order)
-             .mapInArrow(work, f"{_PRINTS}, {_EDGE}").checkpoint())
+    found = _stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+                    .repartitionByRange(parts, order[0]).sortWithinPartitions(*order)
+                    .mapInArrow(work, f"{_PRINTS}, {_EDGE}"))
     # One row per range: its last document and the first text of the next range.
     edges = found.filter("first OR last").groupBy("part").agg(
         F.max(F.when(F.col("last"), F.col("doc_id"))).alias("doc_id"),
@@ -121,6 +125,17 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     return inner.unionByName(borders.mapInArrow(across, f"{_PRINTS}, {_EDGE}").select(*names))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` that frees the disk of its shuffles, here all texts, at once."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set(name, before)
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "int": pa.int32(), "boolean": pa.bool_()}
     fields = [x.split() for x in f"{_PRINTS}, {_EDGE}".split(", ")]
@@ -128,22 +143,109 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])
 
 
-def close_fingerprints(prints: DataFrame, radius: int = 7) -> DataFrame:
+def close_fingerprints(prints: DataFrame, radius: int = 35) -> DataFrame:
     """``(fingerprint, n_close)``: how many other distinct fingerprints lie within ``radius``.
 
-    ``prints`` has a hex column ``fingerprint``. Each one is filed in eight tables, every
-    table led by another 32-bit block; two that differ in at most 7 bits agree on a block.
+    ``prints`` has a hex column ``fingerprint``. The default radius stands for a likeness of
+    0.91, which texts have that share about four fifths of their five-word runs.
+
+    Bits are cut into so many blocks that two fingerprints within the radius differ in at
+    most two bits of one, and so agree on one of its three segments. Fingerprints are dealt
+    out once for every segment, and looked up among those with the same segment under each
+    block value up to two flips away. This finds every pair at any radius. Pairs are counted
+    where they are found, so a large group of near copies sends no pairs on.
     """
-    if radius >= _BLOCKS:
-        raise ValueError(f"a radius of {radius} bits needs more than {_BLOCKS} tables")
+    blocks = max(BITS // 32, radius // (_FLIPS + 1) + 1)
+    width = BITS // blocks
+    segment = width // (_FLIPS + 1)
     own = prints.select("fingerprint").distinct()
-    word = lambda side, k: F.conv(F.substring(f"{side}.fingerprint", 8 * k + 1, 8), 16, 10).cast("long")
-    filed = own.select("fingerprint", F.posexplode(F.array(*[
-        F.substring("fingerprint", 8 * k + 1, 8) for k in range(_BLOCKS)])).alias("block", "lead"))
-    apart = sum((F.bit_count(word("x", k).bitwiseXOR(word("y", k))) for k in range(_BLOCKS)), F.lit(0))
-    pairs = (filed.alias("x").join(filed.alias("y"), (F.col("x.block") == F.col("y.block"))
-                                   & (F.col("x.lead") == F.col("y.lead"))
-                                   & (F.col("x.fingerprint") != F.col("y.fingerprint")) & (apart <= radius))
-             .select(F.col("x.fingerprint").alias("fingerprint"), F.col("y.fingerprint").alias("other")).distinct())
-    return own.join(pairs.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("n", F.lit(0)).alias("n_close"))
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            raw = [bytes.fromhex(x) for x in b.column(0).to_pylist()]
+            keys = _segment_keys(_block_values(_words(raw), blocks), width, segment)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(raw * len(keys), pa.binary())], ["key", "print"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, raw in _whole_cells(batches, width - segment):
+            n = _count_close(keys, _words(raw), radius, blocks)
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([raw[k].hex() for k in found.tolist()], pa.string()),
+                                              pa.array(n[found])], ["fingerprint", "n"])
+
+    near = (own.mapInArrow(file, "key long, print binary")
+            .repartition(F.shiftright("key", width - segment)).sortWithinPartitions("key")
+            .mapInArrow(count, "fingerprint string, n long").groupBy("fingerprint").agg(F.sum("n").alias("n")))
+    return own.join(near, "fingerprint", "left").select("fingerprint", F.coalesce("n", F.lit(0)).alias("n_close"))
+
+
+def _words(raw: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(raw), np.uint64).reshape(-1, BITS // 64)
+
+
+def _block_values(words: np.ndarray, blocks: int) -> np.ndarray:
+    """The value of each block of each fingerprint; bits that fill no block are left out."""
+    width = BITS // blocks
+    bits = np.unpackbits(words.view(np.uint8), axis=1)[:, :blocks * width].reshape(-1, blocks, width)
+    return (bits @ (1 << np.arange(width - 1, -1, -1)).astype(np.float64)).astype(np.int64)
+
+
+def _segment_keys(values: np.ndarray, width: int, segment: int) -> np.ndarray:
+    """A row of keys for each segment: its number, then its block turned to begin with it."""
+    return np.array([(v << s * segment | v >> width - s * segment) & (1 << width) - 1 | (k * (_FLIPS + 1) + s) << width
+                     for k, v in enumerate(values.T) for s in range(_FLIPS + 1)])
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch], rest: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Rows in order of their keys, cut only between keys that differ above the ``rest`` lowest bits."""
+    keys, raw = np.empty(0, np.int64), []
+    for b in batches:
+        keys = np.concatenate([keys, b.column(0).to_numpy()])
+        raw += b.column(1).to_pylist()
+        end = int(np.searchsorted(keys, keys[-1] >> rest << rest)) if len(keys) >= _CELL_ROWS else 0
+        if end:
+            yield keys[:end], raw[:end]
+            keys, raw = keys[end:], raw[end:]
+    if raw:
+        yield keys, raw
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _count_close(keys: np.ndarray, words: np.ndarray, radius: int, blocks: int) -> np.ndarray:
+    """For each row, the rows within the radius with which it shares this segment and none before."""
+    width = BITS // blocks
+    value, first, size = np.unique(keys, return_index=True, return_counts=True)
+    found = np.zeros(len(keys), np.int64)
+    for bits in (c for n in range(_FLIPS + 1) for c in combinations(range(width - width // (_FLIPS + 1)), n)):
+        # Each pair of values is looked up from the smaller one.
+        low = np.flatnonzero(value >> bits[-1] & 1 == 0) if bits else np.flatnonzero(size > 1)
+        other = value[low] ^ sum(1 << b for b in bits)
+        at = np.minimum(np.searchsorted(value, other), len(value) - 1)
+        hit = value[at] == other
+        low, at = low[hit], at[hit]
+        rows = _runs(first[low], size[low])
+        starts, sizes = np.repeat(first[at], size[low]), np.repeat(size[at], size[low])
+        if not bits:  # rows with equal values: each with those after it
+            starts, sizes = rows + 1, starts + sizes - rows - 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS)) + 1
+        for x, start, many in zip(*(np.split(c, cuts) for c in (rows, starts, sizes))):
+            x, y = np.repeat(x, many), _runs(start, many)
+            differ = words[x] ^ words[y]
+            near = np.flatnonzero(np.bitwise_count(differ) @ np.ones(BITS // 64, np.uint16) <= radius)
+            near = near[_first_shared(_block_values(differ[near], blocks), width) == keys[x[near]] >> width]
+            np.add.at(found, x[near], 1)
+            np.add.at(found, y[near], 1)
+    return found
+
+
+def _first_shared(differ: np.ndarray, width: int) -> np.ndarray:
+    """The first equal segment in the first block with few enough flips, by its number."""
+    segment = width // (_FLIPS + 1)
+    block = (np.bitwise_count(differ) <= _FLIPS).argmax(axis=1)
+    own = differ[np.arange(len(differ)), block]
+    equal = [own >> width - (s + 1) * segment & (1 << segment) - 1 == 0 for s in range(_FLIPS + 1)]
+    return block * (_FLIPS + 1) + np.argmax(equal, axis=0)

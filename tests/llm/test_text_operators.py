@@ -154,6 +154,21 @@ def test_edited_texts_and_next_documents(docs, texts):
     assert len({found[i].fingerprint for i, t in text.items() if t == text[3]}) == 1
 
 
+def test_close_fingerprints_match_brute_force(spark):
+    rng, prints = random.Random(8), set()
+    for _ in range(12):
+        base = rng.getrandbits(256)
+        prints |= {base} | {base ^ sum(1 << b for b in rng.sample(range(256), n)) for n in (1, 7, 8, 16, 23, 23, 24, 30, 35, 35, 35, 36)}
+        # Flips spread as evenly as can be, so that no block is closer than it must be.
+        prints.add(base ^ sum(1 << 4 + 21 * k + b for k in range(12) for b in rng.sample(range(21), 3 if k else 2)))
+    df = spark.createDataFrame([(f"{p:064x}",) for p in prints for _ in range(2)], "fingerprint string")
+    for radius in (5, 23, 35):
+        want = {f"{p:064x}": sum(0 < (p ^ q).bit_count() <= radius for q in prints) for p in prints}
+        assert sum(want.values()) > 0
+        assert {r.fingerprint: r.n_close for r in document_fingerprints.close_fingerprints(df, radius).collect()} == want
+    assert document_fingerprints.close_fingerprints(df.limit(0)).collect() == []
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(WORDS) for _ in range(60))
