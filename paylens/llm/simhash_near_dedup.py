@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.near_links import near_links
+from paylens.llm.row_keys import row_key
 from paylens.llm.words import bit_counts, run_hashes, utf8_texts
 from paylens.operators.graph import connected_components
 from paylens.session import shared_dir
@@ -68,8 +69,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """The documents that name their group: the one with the smallest ``doc_id`` of each.
 
-    Rows without ``doc_id`` can't be told apart by it and stay as they are.
+    Rows that repeat a ``doc_id`` are one document, with the longest of their texts. Rows
+    without ``doc_id`` come after all others and are told apart by their text.
     """
-    extra = (near_duplicates(docs, shingle, distance)
-             .filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    shared_dir(docs.sparkSession)
+    keyed = _one_row_per_key(docs.withColumn("_key", row_key()))
+    extra = (near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle, distance)
+             .filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_key")))
+    return keyed.join(extra, "_key", "left_anti").select(*docs.columns)
+
+
+def _one_row_per_key(keyed: DataFrame) -> DataFrame:
+    """Only rows whose key repeats are shuffled with their texts."""
+    repeated = keyed.groupBy("_key").count().filter("count > 1").select("_key").checkpoint()
+    if repeated.isEmpty():
+        return keyed
+    longest = F.max_by(F.struct(*keyed.columns), F.struct(F.length("text"), "text"))
+    one = (keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(longest.alias("_row")).select("_row.*"))
+    return keyed.join(repeated, "_key", "left_anti").select(*keyed.columns).unionByName(one)

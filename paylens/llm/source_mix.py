@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.row_keys import row_key
 from paylens.session import shared_dir
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -118,13 +119,15 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: ``docs`` with each text as often as the mix takes it.
 
     A text taken in part is cut after its last taken word. Needs a ``doc_id`` that is
-    unique; documents without words, and without ``doc_id``, are left out.
+    unique; rows without one are told apart by their text. Documents without words are
+    left out.
     """
-    taken = (mix(docs, **settings).filter("taken > 0 AND doc_id IS NOT NULL")
+    keyed = docs.withColumn("_key", row_key())
+    taken = (mix(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), **settings).filter("taken > 0")
              .select(F.col("doc_id").alias("_id"), "passes", "rest"))
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE_BEFORE), F.lit(0)),
                                F.lit(1), F.col("rest").cast("int")), "")
     copies = F.concat(F.array_repeat(F.col("text"), F.col("passes").cast("int")),
                       F.when(F.col("rest") > 0, F.array(cut)).otherwise(F.array().cast("array<string>")))
-    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
+    return (keyed.join(taken, F.col("_key") == F.col("_id"))
             .withColumn("text", F.explode(copies)).select(*docs.columns))

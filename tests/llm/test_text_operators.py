@@ -253,6 +253,17 @@ def test_mix_reaches_its_targets(spark, docs):
     assert sum(len(r.text.encode().split()) for r in mixed) == sum(r.taken for r in rows)
 
 
+def test_repeated_rows_and_rows_without_id_are_kept_once(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, ""), (2, ""), (0, None), (3, b), (None, b), (None, c), (None, c), (None, d)]
+    one = simhash_near_dedup.keep_one_per_group(_table(spark, rows)).cache()
+    assert sorted((r.doc_id or -1, r.text or "") for r in one.filter("text > ''").collect()) == sorted([(1, a), (3, b), (-1, c), (-1, d)])
+    mixed = source_mix.mixed_documents(one, block=4).collect()
+    assert {r.text[:20] for r in mixed if r.doc_id is None} == {c[:20], d[:20]}
+    assert len(mixed) <= 8
+
+
 def test_preferences_share_their_prompt(spark):
     turn = lambda pair, side, n, role, text: (pair, side, n, role, text, "clash")
     rows = [turn(1, s, 0, "user", "hi") for s in ("chosen", "rejected")]
