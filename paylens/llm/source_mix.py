@@ -77,7 +77,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words of
     its source), ``taken`` (words, repeats counted), ``passes`` (times the whole text is
     taken) and ``rest`` (words taken once more from its start). A source's taken words
-    differ from its target by about one ``block``. Null and blank texts have size 0 and
+    differ from its target by about one ``block``, or by less than one for each of its shards
+    of ``shard_rows`` documents or more. Null and blank texts have size 0 and
     give nothing. Null sources are one source. Rows are drawn by a hash of ``doc_id``, so
     reruns agree; repeated rows count as often as they occur. Other columns are ignored.
     """
@@ -85,8 +86,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     sizes = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
                         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64("doc_id", F.lit(seed), "text").alias("draw")).checkpoint()
-    shards = max(1, sizes.count() // shard_rows)
-    sizes = sizes.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
+    # Only sources of two shards or more, so at most one row for every two shards of all documents.
+    large = (sizes.groupBy(F.col("source").alias("_source")).agg(F.floor(F.count(F.lit(1)) / shard_rows).alias("shards"))
+             .filter("shards > 1"))
+    sizes = (sizes.join(F.broadcast(large), F.col("source").eqNullSafe(F.col("_source")), "left")
+             .withColumn("shard", F.pmod(F.xxhash64("draw"), F.coalesce("shards", F.lit(1)))).drop("_source", "shards"))
     targets = source_targets(sizes, weights, share, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block)
     by_source = apportion(targets.withColumn("votes", F.col("target")).withColumn("blocks", blocks),

@@ -253,6 +253,14 @@ def test_mix_reaches_its_targets(spark, docs):
     assert sum(len(r.text.encode().split()) for r in mixed) == sum(r.taken for r in rows)
 
 
+def test_small_source_reaches_its_target_beside_a_large_one(spark):
+    rows = [(i, " ".join(["word"] * 20), "a small one" if i < 20 else "large") for i in range(1000)]
+    found = source_mix.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), shard_rows=50).collect()
+    small = [r for r in found if r.source == "a small one"]
+    assert small[0].target == 2 * 20 * 20
+    assert abs(sum(r.taken for r in small) - small[0].target) <= 64 and all(r.taken for r in small)
+
+
 def test_repeated_rows_and_rows_without_id_are_kept_once(spark):
     rng = random.Random(9)
     a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(4))
