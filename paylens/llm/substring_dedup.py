@@ -1,15 +1,15 @@
-"""Passages that repeat across documents, found by suffix trees split by prefix.
+"""Passages that repeat across documents, found by hashes of word windows, split by prefix.
 
-Every word starts a suffix. Suffixes are dealt into groups by their first words: one word
+Every word with enough words after it starts a window, which is known by its path: a 64-bit
+hash of its ``length`` words. Windows are dealt into groups by their first words: one word
 where that is rare enough, more where it is common, and as many as a whole passage where
-even those are common, so that each group fits in a task's memory. A group's suffixes,
-sorted by their path, are its subtree; suffixes that share a path of ``length`` words meet
-in one deep node, and all but the first of them repeat an earlier passage. Paths are 64-bit
-hashes of word runs.
+even those are common, so that each group fits in a task's memory. Windows of a group that
+share a path are equal, and all but the first of them repeat an earlier passage. Passages
+have a fixed length, so no suffix tree and no longest repeats are needed.
 
-Documents are read in batches. Of suffixes that share a deep node within a batch only the
+Documents are read in batches. Of windows that share a path within a batch only the
 first is sent to its group, so a passage that occurs in a third of all documents reaches its
-group once for each batch. The answer to a batch is one bit for each suffix that it sent.
+group once for each batch. The answer to a batch is one bit for each window that it sent.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ def covered(starts: np.ndarray, length: int, words: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-class Suffixes:
-    """The suffixes of one batch of documents: first of each path, in order of the path."""
+class Windows:
+    """The windows of one batch of documents: first of each path, in order of the path."""
 
     def __init__(self, doc_ids: np.ndarray, texts: list[bytes], length: int) -> None:
         self.length, self.doc_ids = length, doc_ids
@@ -73,7 +73,7 @@ class Suffixes:
         self.sent_path, self.sent = np.unique(self.path, return_index=True)
 
     def groups(self, common: list[np.ndarray], groups: int) -> np.ndarray:
-        """The group of each suffix that is sent: by its shortest prefix that isn't common."""
+        """The group of each window that is sent: by its shortest prefix that isn't common."""
         name = self.sent_path.copy()
         for level in reversed(range(len(_LEVELS))):
             head = self.heads[level][self.sent]
@@ -82,11 +82,11 @@ class Suffixes:
         return ((name >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
 
     def document(self, places: np.ndarray) -> np.ndarray:
-        """The number within the batch of the document that each suffix belongs to."""
+        """The number within the batch of the document that each window belongs to."""
         return np.searchsorted(np.cumsum(self.counts), places, side="right")
 
     def repeated(self, later: np.ndarray) -> Iterator[np.ndarray]:
-        """For each document, which of its words repeat; ``later`` marks sent suffixes that do."""
+        """For each document, which of its words repeat; ``later`` marks sent windows that do."""
         again = np.ones(len(self.path), bool)
         again[self.sent] = later
         at = np.concatenate(([0], np.cumsum(self.counts)))
@@ -105,11 +105,11 @@ def _sorted_batch(table: pa.Table) -> tuple[list, np.ndarray, list[bytes]]:
 def _common_heads(docs: DataFrame, length: int, one_in: int, groups: int) -> list[np.ndarray]:
     """Prefixes of each level that would overfill a group, from about one document in ``one_in``.
 
-    They only decide how suffixes are spread. At most a few for each group can be common.
+    They only decide how windows are spread. At most a few for each group can be common.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            s = Suffixes(np.zeros(b.num_rows), [t.as_py() or b"" for t in b.column(0).cast(pa.large_binary())], length)
+            s = Windows(np.zeros(b.num_rows), [t.as_py() or b"" for t in b.column(0).cast(pa.large_binary())], length)
             for level, heads in enumerate(s.heads):
                 head, n = np.unique(heads[s.sent], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([level] * len(head), pa.int32()), pa.array(head.view(np.int64)),
@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
 
     def send(table: pa.Table) -> pa.Table:
         _, order, raw = _sorted_batch(table)
-        s = Suffixes(order, raw, length)
+        s = Windows(order, raw, length)
         group = s.groups(common, groups)
         doc = order[s.document(s.sent)]
         at = np.argsort(group, kind="stable")
@@ -157,8 +157,8 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
             "path": pa.array([_planes(np.diff(s.sent_path[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
             "document": pa.array([_planes(doc[c]) for c in cuts], pa.binary())})
 
-    def subtree(table: pa.Table) -> pa.Table:
-        """Marks the suffixes of a group that are not the first of their deep node."""
+    def compare(table: pa.Table) -> pa.Table:
+        """Marks the windows of a group that are not the first of their path."""
         path = [np.cumsum(_from_planes(p.as_py(), np.uint64), dtype=np.uint64) for p in table["path"]]
         doc = [_from_planes(p.as_py(), np.int64) for p in table["document"]]
         sizes = np.cumsum([len(p) for p in path])
@@ -171,7 +171,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         ids, order, raw = _sorted_batch(table)
-        s = Suffixes(order, raw, length)
+        s = Windows(order, raw, length)
         group = s.groups(common, groups)
         later = np.zeros(len(s.sent), bool)
         at = np.argsort(group, kind="stable")
@@ -190,7 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _KINDS)], _NAMES)
 
     answers = (dealt.groupBy("batch").applyInArrow(send, "group long, batch long, path binary, document binary")
-               .groupBy("group").applyInArrow(subtree, "batch long, group long, later binary"))
+               .groupBy("group").applyInArrow(compare, "batch long, group long, later binary"))
     found = dealt.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(cut, _SCHEMA)
     return found if with_text else found.drop("kept")
 
