@@ -19,9 +19,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.row_keys import row_key
 from paylens.llm.words import run_hashes
 
 # Lengths of the prefixes that name a group, in words; beyond them the whole path does.
@@ -102,6 +103,11 @@ def _sorted_batch(table: pa.Table) -> tuple[list, np.ndarray, list[bytes]]:
     return ids, np.array([np.iinfo(np.int64).max if i is None else i for i in ids], np.int64), [r[1] for r in rows]
 
 
+def deal(batches: int) -> Column:
+    """The batch of a row by its ``doc_id``, or by its text where that is null."""
+    return F.pmod(F.xxhash64(row_key()), F.lit(batches))
+
+
 def _common_heads(docs: DataFrame, length: int, one_in: int, groups: int) -> list[np.ndarray]:
     """Prefixes of each level that would overfill a group, from about one document in ``one_in``.
 
@@ -115,7 +121,7 @@ def _common_heads(docs: DataFrame, length: int, one_in: int, groups: int) -> lis
                 yield pa.RecordBatch.from_arrays([pa.array([level] * len(head), pa.int32()), pa.array(head.view(np.int64)),
                                                   pa.array(n)], ["level", "head", "n"])
 
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
+    sample = docs.filter(deal(one_in) == 0).select("text")
     seen = (sample.mapInArrow(work, "level int, head long, n long").groupBy("level", "head").agg(F.sum("n").alias("n")))
     total = F.sum("n").over(Window.partitionBy("level"))
     rows = (seen.filter("n > 8").withColumn("total", total).filter(F.col("n") * 8 * groups > F.col("total"))
@@ -142,7 +148,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 2
     total = size["bytes"] or 0
     batches = groups = max(1, -(-total // batch_bytes))
     common = _common_heads(texts, length, max(1, min(total >> 24, 1000)), groups)
-    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))).repartition(int(batches), "batch")
+    dealt = texts.withColumn("batch", deal(batches)).repartition(int(batches), "batch")
 
     def send(table: pa.Table) -> pa.Table:
         _, order, raw = _sorted_batch(table)

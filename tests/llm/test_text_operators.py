@@ -78,6 +78,15 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == want
 
 
+def test_passages_of_rows_without_id_spread_over_batches(spark):
+    rng = random.Random(10)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(25)) for _ in range(60)]
+    docs = _table(spark, [(None, t) for t in texts] + [(None, t) for t in texts[:20]])
+    assert docs.select(substring_dedup.deal(8)).distinct().count() == 8
+    found = substring_dedup.remove_repeats(docs, batch_bytes=1000).collect()
+    assert sorted(r.n_removed for r in found) == [0] * 60 + [25] * 20
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
