@@ -1,7 +1,7 @@
 """A text quality classifier: logistic regression over hashed word n-grams.
 
-Features are the words of a text, and runs of one and two word *shapes* (capitals, small
-letters, digits and punctuation, each run written once), hashed into a fixed number of
+Features are runs of one and two words of a text, and runs of one and two word *shapes*
+(capitals, small letters, digits and punctuation, each run written once), hashed into a fixed number of
 buckets and scaled to unit length. Weights are learnt with follow-the-regularised-leader
 updates from a bounded sample of labelled texts; scoring is a sparse dot product.
 """
@@ -42,8 +42,9 @@ def features(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0)
     own = run_hashes(words, 1).view(">u8").ravel()
     again = np.full(int((own[1:] == own[:-1]).sum()), 1, np.uint64)
+    pairs = run_hashes(words, 2).view(">u8").ravel() if len(words) > 1 else own[:0]
     runs = [run_hashes(form, k, seed=k).view(">u8").ravel() for k in (1, 2)]
-    bucket, times = np.unique(np.concatenate([own, again, *runs]).astype(np.uint64) % np.uint64(buckets),
+    bucket, times = np.unique(np.concatenate([own, pairs, again, *runs]).astype(np.uint64) % np.uint64(buckets),
                               return_counts=True)
     value = times / np.sqrt((times.astype(float) ** 2).sum())
     return bucket.astype(np.int64), value

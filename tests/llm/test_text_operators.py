@@ -190,6 +190,11 @@ def test_classifier_on_held_out_texts(spark):
     assert found[400] == found[401] and 0 <= found[400] <= 1
 
 
+def test_classifier_features_know_the_order_of_words():
+    one, two = (set(quality_classifier.features(t, 1 << 18)[0].tolist()) for t in (b"red fox ran", b"fox red ran"))
+    assert one - two and two - one
+
+
 def test_token_segments_round_trip(spark, docs, texts, tmp_path):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = token_shards.Tokenizer.from_file(vocabulary)
