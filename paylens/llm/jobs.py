@@ -1,8 +1,8 @@
 """The text operators applied to the tables of a folder, with production settings.
 
 Each job reads whole tables and takes ``(spark, root)``; ``root`` holds ``documents.parquet``
-and, for the classifier, ``labels.parquet``. Tokenizer files are looked up in the folder that
-the environment variable TOKENIZER_DIR names.
+and, for some jobs, ``labels.parquet`` or ``benchmark.parquet``. Tokenizer files are looked up in
+the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import (document_fingerprints, line_dedup, quality_classifier, quality_rules, sentence_pieces,
-                         simhash_near_dedup, source_mix, substring_dedup, token_shards)
+from paylens.llm import (document_fingerprints, exact_dedup, line_dedup, quality_classifier, quality_rules, reverse_search,
+                         sentence_pieces, simhash_near_dedup, source_mix, substring_dedup, token_shards)
 from paylens.session import run_folder
 
 # Documents with a lower score are rejected.
@@ -92,3 +92,13 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and group of near duplicates."""
     return simhash_near_dedup.near_duplicates(_documents(spark, root), shingle=3, distance=3)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return reverse_search.search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=10)
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one that stays."""
+    return exact_dedup.exact_duplicates(_documents(spark, root))
