@@ -1,113 +1,15 @@
-WITH sett AS (
-    SELECT transactionid AS id, createdat, 'settlement' AS type, '' AS payment_method,
-           lower(internalstatus) AS status, amount AS paid_amount, amount AS source_amount,
-           currency AS sourcecurrency, amount AS target_amount, currency AS targetcurrency,
-           merchantid, accountid
-    FROM (SELECT DISTINCT * FROM settlements WHERE starts_with(merchantid, 'PM-00CR'))),
-cur AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY updatedat DESC, synced_at DESC) AS rn
-        FROM payments) WHERE rn = 1),
-pk AS (
-    SELECT *, CASE WHEN subtype = 'invoice' THEN 'invoice' WHEN subtype = 'direct' THEN 'direct'
-                   WHEN subtype IS NULL AND CAST(createdat AS DATE) <= DATE '2000-01-01' THEN 'direct'
-              END AS payment_method
-    FROM cur WHERE starts_with(merchantid, 'PM-00CR')),
-pay AS (
-    SELECT id, createdat, type, payment_method, status,
-           CAST(CASE WHEN payment_method = 'direct' THEN sourceamount
-                     WHEN payment_method = 'invoice' AND status IN ('paid', 'credit') THEN sourceamount
-                     WHEN status = 'overpaid' THEN greatest(overpaidamount, paidamount)
-                     WHEN status = 'underpaid' THEN greatest(underpaidamount, paidamount)
-                     ELSE 0 END AS DOUBLE) AS paid_amount,
-           sourceamount AS source_amount, sourcecurrency, targetamount AS target_amount,
-           targetcurrency, merchantid, accountid
-    FROM pk),
-mv AS (SELECT * FROM sett UNION ALL SELECT * FROM pay),
-rates AS (
-    SELECT targetcurrency AS cur, dateday AS d,
-           CASE WHEN count(*) > 1 THEN error('two usable rates') ELSE max(rate) END AS rate,
-           CASE WHEN count(*) > 1 THEN error('two usable rates') ELSE max(rawinverseamount) END AS inv
-    FROM fx_rates WHERE basecurrency = 'GBP' AND rawinverseamount IS NOT NULL GROUP BY 1, 2),
-docs AS (SELECT DISTINCT ON (_id) * FROM chain_txns WHERE state = 'confirmed' AND paymentId IS NOT NULL),
-marks AS (
-    SELECT id, CASE WHEN lower(externalid) LIKE '%topup%' OR lower(type) LIKE '%topup%' THEN 'Topup' END AS topup_mark
-    FROM addresses),
-t AS (
-    SELECT d.paymentId AS paymentid, m.topup_mark, d.txHash AS txhash, d.details_destinations[d.__v + 1] AS dest
-    FROM docs d LEFT JOIN marks m ON d.addressId = m.id),
-tx AS (
-    SELECT paymentid, topup_mark, count(txhash) AS txhash_count,
-           string_agg(txhash, ', ' ORDER BY txhash ASC NULLS LAST, dest ASC NULLS LAST) AS txhash,
-           string_agg(dest, ', ' ORDER BY txhash ASC NULLS LAST, dest ASC NULLS LAST) AS wallet_address
-    FROM t GROUP BY paymentid, topup_mark),
-names AS (
-    SELECT manual_name, max(registered_company_name) AS reg FROM client_names
-    WHERE sourcename = 'prd-merchants' GROUP BY 1),
-dim AS (
-    SELECT m.id AS mid, coalesce(n.reg, m.merchantname) AS client, e.entityname AS legal_entity, r.vendor
-    FROM merchants m LEFT JOIN names n ON n.manual_name = m.merchantname
-    LEFT JOIN legal_entities e ON e.entityid = m.issuerentityid
-    LEFT JOIN merchant_routes r ON r._sdc_source_key_id = m.id),
-mart AS (
-    SELECT mv.id AS paymentid, mv.createdat, lower(coalesce(tx.topup_mark, mv.type)) AS transaction_type,
-           mv.payment_method AS sub_type, mv.status, mv.paid_amount AS volume, mv.sourcecurrency AS volume_currency,
-           mv.paid_amount * r.rate AS volume_gbp, mv.source_amount * r.rate AS deposit_amount_gbp,
-           mv.source_amount AS deposit_amount, mv.sourcecurrency AS deposit_currency,
-           mv.target_amount * r.inv AS exit_amount_gbp, mv.target_amount AS exit_amount,
-           mv.targetcurrency AS exit_currency, mv.merchantid, dim.client, dim.legal_entity, dim.vendor,
-           tx.txhash, tx.txhash_count, tx.wallet_address, mv.accountid
-    FROM mv LEFT JOIN tx ON tx.paymentid = mv.id
-    LEFT JOIN dim ON dim.mid = mv.merchantid
-    LEFT JOIN rates r ON r.cur = mv.sourcecurrency AND r.d = CAST(mv.createdat AS DATE)
-    WHERE lower(dim.client) NOT LIKE '%demo%' OR dim.client IS NULL),
-scoped AS (
-    SELECT DISTINCT * FROM ledger_entries
-    WHERE merchantid IS NOT NULL AND NOT starts_with(merchantid, 'xx')
-      AND (paymentmethod IN ('CRYPTO_DEPOSIT', 'CRYPTO_PAYMENT', 'CRYPTO', 'CRYPTO_PAYOUT')
-           OR (paymentmethod IS NULL AND remarks IS NOT NULL))
-      AND transactionid IS NOT NULL
-      AND NOT (upper(transactiontype) IN ('NETWORK_FEE', 'NETWORK_INTERNAL')
-               AND createdat < TIMESTAMP '2020-01-01 00:00:00')),
-pl AS (
-    SELECT s.transactionid, s.createdat, upper(s.transactiontype) AS tt, s.debitcredit, s.amount,
-           CASE WHEN s.debitcredit = 'CREDIT' THEN s.currency END AS credit_currency,
-           CASE WHEN s.debitcredit = 'DEBIT' THEN s.currency END AS debit_currency,
-           CASE WHEN s.remarks LIKE '%#%' THEN 'adjustment' END AS pl_type,
-           CASE WHEN s.remarks LIKE '%#%' THEN mm.merchantname END AS merchantname,
-           split_part(s.remarks, '#', 5) AS paymentid, split_part(s.remarks, '#', 3) AS subtype,
-           s.amount * r2.rate AS amount_gbp
-    FROM scoped s
-    LEFT JOIN merchants mm ON mm.id = split_part(s.remarks, '#', 2)
-    LEFT JOIN rates r2 ON r2.cur = s.currency AND r2.d = CAST(s.createdat AS DATE)),
-plb AS (
-    SELECT *,
-        CASE WHEN tt = 'FEE' THEN amount_gbp ELSE 0 END AS fee,
-        CASE WHEN tt = 'NETWORK_FEE' THEN amount_gbp ELSE 0 END AS nf,
-        CASE WHEN tt = 'NETWORK_FEE_COVERAGE' THEN amount_gbp ELSE 0 END AS nfc,
-        CASE WHEN tt = 'NETWORK_INTERNAL' THEN amount_gbp ELSE 0 END AS ni,
-        CASE WHEN tt = 'FEE_REFUND' THEN amount_gbp ELSE 0 END AS fr,
-        CASE WHEN tt = 'NETWORK_FEE_REFUND' THEN amount_gbp ELSE 0 END AS nfr,
-        CASE WHEN tt = 'TOPUP_EXTERNAL' THEN amount_gbp ELSE 0 END AS topup,
-        CASE WHEN tt = 'TRANSFER_EXTERNAL' THEN amount_gbp ELSE 0 END AS te,
-        CASE WHEN tt = 'FX' THEN CASE WHEN upper(debitcredit) = 'CREDIT' THEN amount_gbp
-                                      WHEN upper(debitcredit) = 'DEBIT' THEN -amount_gbp ELSE 0 END
-             ELSE 0 END AS fx,
-        CASE WHEN tt IN ('FEE', 'NETWORK_FEE', 'NETWORK_FEE_COVERAGE') THEN amount
-             WHEN tt IN ('FEE_REFUND', 'NETWORK_FEE_REFUND', 'TRANSFER_EXTERNAL') THEN -amount
-             WHEN tt = 'FX' AND debitcredit = 'CREDIT' THEN amount
-             WHEN tt = 'FX' AND debitcredit = 'DEBIT' THEN -amount ELSE 0 END AS gl,
-        CASE WHEN tt = 'NETWORK_INTERNAL' THEN amount ELSE 0 END AS cl,
-        CASE WHEN upper(debitcredit) = 'CREDIT' THEN 1 ELSE 0 END AS ce,
-        CASE WHEN upper(debitcredit) = 'DEBIT' THEN 1 ELSE 0 END AS de
-    FROM pl)
-SELECT pm.paymentid AS pm_paymentid, pm.createdat AS pm_createdat, pm.accountid AS pm_accountid, pm.transaction_type AS pm_transaction_type, pm.sub_type AS pm_sub_type, pm.status AS pm_status, pm.deposit_amount_gbp AS pm_deposit_amount_gbp, pm.deposit_amount AS pm_deposit_amount, pm.deposit_currency AS pm_deposit_currency, pm.exit_amount_gbp AS pm_exit_amount_gbp, pm.exit_amount AS pm_exit_amount, pm.exit_currency AS pm_exit_currency, pm.txhash_count AS pm_txhash_count, pm.txhash AS pm_txhash, pm.wallet_address AS pm_wallet_address, pm.merchantid AS pm_merchantid, pm.client AS pm_client, pm.vendor AS pm_vendor, pm.legal_entity AS pm_legal_entity, plb.transactionid AS pl_transactionid, plb.paymentid AS pl_paymentid, plb.subtype AS pl_subtype, plb.merchantname AS pl_merchantname,
-       min(plb.createdat) AS ledger_createdat,
-       sum(fee) AS fee_amount_gbp, sum(nf) AS network_fee_amount_gbp, sum(nfc) AS network_fee_coverage_amount_gbp,
-       sum(ni) AS network_internal_amount_gbp, sum(fr) AS fee_refund_amount_gbp,
-       sum(nfr) AS network_fee_refund_amount_gbp, sum(te) AS transfer_external_amount_gbp,
-       sum(topup) AS topup_external_amount_gbp, sum(fx) AS fx_amount_gbp,
-       sum(gl) AS gross_revenue_local, sum(cl) AS cost_local, sum(ce) AS credit_entries, sum(de) AS debit_entries,
-       max(credit_currency) AS credit_currency, max(debit_currency) AS debit_currency, max(plb.pl_type) AS pl_type
-FROM mart pm FULL OUTER JOIN plb ON pm.paymentid = plb.transactionid
-GROUP BY pm.paymentid, pm.createdat, pm.accountid, pm.transaction_type, pm.sub_type, pm.status, pm.deposit_amount_gbp, pm.deposit_amount, pm.deposit_currency, pm.exit_amount_gbp, pm.exit_amount, pm.exit_currency, pm.txhash_count, pm.txhash, pm.wallet_address, pm.merchantid, pm.client, pm.vendor, pm.legal_entity, plb.transactionid, plb.paymentid, plb.subtype, plb.merchantname
+-- Entries are summed for each distinct set of their labels; every payments-mart row of the
+-- same id then stands beside these sums. Equal mart rows are one row that counts as often.
+WITH entry_sums AS (
+    SELECT COLUMNS(['transactionid', 'paymentid', 'subtype', 'merchantname']) AS 'pl_\0', min(createdat) AS ledger_createdat,
+           sum(COLUMNS('.+_(amount_gbp|local|entries)$')) AS 'sum_\0',
+           max(COLUMNS(['credit_currency', 'debit_currency', 'pl_type'])) AS 'max_\0'
+    FROM ledger_revenue_entries GROUP BY ALL),
+mart_rows AS (
+    SELECT COLUMNS(* EXCLUDE (volume, volume_currency, volume_gbp)) AS 'pm_\0', count(*) AS times
+    FROM payments_mart GROUP BY ALL)
+SELECT pm_paymentid, pm_createdat, pm_accountid, COLUMNS('pm_(transaction_type|sub_type|status)'),
+       COLUMNS('pm_deposit_.*'), COLUMNS('pm_exit_.*'), pm_txhash_count, pm_txhash, pm_wallet_address,
+       pm_merchantid, pm_client, pm_vendor, pm_legal_entity, pl_transactionid, pl_paymentid, pl_subtype, pl_merchantname, ledger_createdat,
+       COLUMNS('sum_(.*)') * coalesce(times, 1) AS '\1', COLUMNS('max_(.*)') AS '\1'
+FROM mart_rows FULL JOIN entry_sums ON pm_paymentid = pl_transactionid
