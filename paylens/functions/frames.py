@@ -17,14 +17,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def distinct_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key, for tables whose rows with equal keys are copies.
 
-    Columns that nothing later uses are neither read nor shuffled, which removing exact
-    repeats of whole rows would need.
+    Name the ``columns`` that are needed wherever they are known: repeats of these are then
+    removed by hashing. Without them, Spark keeps the first value of each column that is used
+    later, for which it has to sort if one of them is text.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if columns is None:
+        return df.dropDuplicates(keys)
+    return df.select(*dict.fromkeys([*keys, *columns])).distinct()
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column]) -> DataFrame:

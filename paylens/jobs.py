@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions import first_of_month, latest_per_key
-from paylens.operators import audit, chain, fx, graph, ledger, merchants, movements, revenue, stats
-from paylens.plans import marts, reports
+from paylens.functions import latest_per_key
+from paylens.operators import (audit, chain, fx, graph, ledger, matching, merchants, movements, rate_paths, revenue, stats,
+                               tracing)
+from paylens.plans import marts, refresh, reports
 from paylens.rules import DEFAULT_RULES, Rules
 from paylens.session import apply_job_conf, run_folder, shared_dir
-from paylens.sources import (Sources, flatten_chain_documents, materialize, parse_export_lines, unnest_child,
+from paylens.sources import (EXPORTED, Sources, flatten_chain_documents, materialize, parse_export_texts, unnest_child,
                              write_table)
 from paylens.sources.tables import KEYS
-from paylens.streaming.keyed_table import create_keyed_table, merge_latest, read_keyed_table
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -73,18 +73,25 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None,
     replaces them. The revenue mart reads the other two back as stored relations, which
     also cuts the plan's lineage. Returns rows, ids and GBP total per table and month.
     """
-    src, out = _src(spark, root), out or run_folder(spark, "marts")
+    stored = refresh.store_marts(_src(spark, root), out or run_folder(spark, "marts"), rules)
+    totals = {"payments_mart": "deposit_amount_gbp", "ledger_revenue_entries": "amount_gbp", "revenue_mart": "net_revenue_in_gbp"}
+    return audit.union_all([reports.stored_months(name, df, refresh.MARTS[name][0], totals[name]) for name, df in stored.items()])
 
-    def store(name: str, df: DataFrame, time: str) -> DataFrame:
-        return materialize(df.withColumn("month", first_of_month(F.col(time))), f"{out}/{name}", ["month"])
 
-    mart = store("payments_mart", marts.payments_mart(src, rules), "createdat")
-    entries = store("ledger_revenue_entries", marts.ledger_revenue_entries(src, rules), "createdat")
-    result = store("revenue_mart", marts.revenue_mart(mart.drop("month"), entries.drop("month")), "datetime")
-    return audit.union_all([
-        reports.stored_months("payments_mart", mart, "paymentid", "deposit_amount_gbp"),
-        reports.stored_months("ledger_revenue_entries", entries, "transactionid", "amount_gbp"),
-        reports.stored_months("revenue_mart", result, "transactionid", "net_revenue_in_gbp")])
+def refresh_marts(spark: SparkSession, root: str, since: str = "2021-01-01 00:00:00", stored: str | None = None,
+                  out: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Bring the stored marts up to date with the rows that arrived from ``since`` on.
+
+    ``stored`` is a folder of ``build_marts`` or of an earlier refresh that covers all rows
+    before ``since``; without it, that state is built first. The marts as of now are written
+    under ``out``, and only transactions that new rows touch are built anew. Returns how the
+    revenue of each of these changed.
+    """
+    src, out = _src(spark, root), out or run_folder(spark, "marts-refreshed")
+    if stored is None:
+        stored = run_folder(spark, "marts")
+        refresh.store_marts(refresh.sources_before(src, since), stored, rules)
+    return refresh.refresh_marts(src, stored, out, since, rules)
 
 
 # One row per payment: the models' intended grain, with top-up marks merged and the
@@ -143,19 +150,35 @@ def load_chain_documents(spark: SparkSession, root: str, out: str | None = None)
 def ingest_chain_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load raw export lines of nested transfer documents; return the newest version of each.
 
-    Writes four tables under ``out`` (a fresh folder under the shared directory by default):
-    ``documents``, their address lists as ``sources`` and ``destinations``, and
+    Writes under ``out`` (a fresh folder under the shared directory by default) all parsed
+    ``lines``, the ``documents``, their address lists as ``sources`` and ``destinations``, and
     ``quarantine`` with every line that is not one complete document.
     """
-    lines, out = parse_export_lines(_src(spark, root).chain_exports), out or run_folder(spark, "chain-exports")
+    out = out or run_folder(spark, "chain-exports")
+    lines = materialize(parse_export_texts(_src(spark, root).chain_exports.select("lineid", "body")), f"{out}/lines")
     write_table(lines.filter("NOT is_valid").select("lineid", "body"), f"{out}/quarantine")
-    newest = latest_per_key(lines.filter("is_valid").drop("is_valid", "body"), "doc_id", ["updatedat", "lineid"])
-    docs = materialize(newest, f"{out}/documents")
+    docs = materialize(_newest_documents(lines), f"{out}/documents")
     for side in ("sources", "destinations"):
         write_table(unnest_child(docs, side, "doc_id", "doc_id", "position"), f"{out}/{side}")
     return docs
 
 
+def _newest_documents(lines: DataFrame) -> DataFrame:
+    columns = ["doc_id", "lineid", *EXPORTED[1:]]
+    return latest_per_key(lines.filter("is_valid").select(*columns), "doc_id", ["updatedat", "lineid"])
+
+
+def trace_funds(spark: SparkSession, root: str, start: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every address that money from ``start`` can have reached, when at the earliest, and by which transfer.
+
+    ``start`` defaults to the address that sends in the most confirmed transfers.
+    """
+    docs = _newest_documents(parse_export_texts(_src(spark, root).chain_exports.select("lineid", "body")))
+    transfers = materialize(docs.filter((F.col("state") == rules.confirmed_state) & F.col("minedtimestamp").isNotNull())
+                            .select("doc_id", "minedtimestamp", "sources", "destinations"), run_folder(spark, "transfers"))
+    return tracing.trace_funds(transfers, start or tracing.busiest_source(transfers) or "")
+
+
 def chain_destinations(spark: SparkSession, root: str) -> DataFrame:
     """Destination child table of the distinct chain documents."""
     docs = chain.distinct_documents(_src(spark, root).chain_txns)
@@ -447,16 +470,17 @@ def ledger_validation_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_validation_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Check entries and store them by outcome, quarantined ones with their reasons.
+    """Check entries; store valid ones in one table and the others, with their reasons, in another.
 
-    One pass writes both outcomes under ``out`` (a fresh folder under the shared checkpoint
-    directory by default) as ``is_valid=true`` and ``is_valid=false``; the result reads
-    them back as ``(id, is_valid, reasons)``.
+    The tables are ``valid`` and ``quarantine`` under ``out`` (a fresh folder under the shared
+    checkpoint directory by default). The result reads both back as ``(id, is_valid, reasons)``.
     """
-    v = ledger.validate_entries(_src(spark, root).ledger_entries)
-    stored = materialize(v.select(*ledger.LEDGER_COLUMNS, "reasons", "is_valid"),
-                         out or run_folder(spark, "ledger-validation"), ["is_valid"])
-    return stored.select("id", "is_valid", "reasons")
+    out = out or run_folder(spark, "ledger-validation")
+    checked = ledger.validate_entries(_src(spark, root).ledger_entries).select(*ledger.LEDGER_COLUMNS, "reasons", "is_valid")
+    valid = materialize(checked.filter("is_valid").drop("reasons", "is_valid"), f"{out}/valid")
+    quarantine = materialize(checked.filter("NOT is_valid").drop("is_valid"), f"{out}/quarantine")
+    return (valid.select("id", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reasons"))
+            .unionByName(quarantine.select("id", F.lit(False).alias("is_valid"), "reasons")))
 
 
 def attribute_adjustments(spark: SparkSession, root: str) -> DataFrame:
@@ -474,36 +498,47 @@ def legal_entity_month_close(spark: SparkSession, root: str, close_days: int = 5
 
 
 def revenue_refresh(spark: SparkSession, root: str, since: str = "2021-01-01 00:00:00",
-                    out: str | None = None, parts: int = 64) -> DataFrame:
+                    stored: str | None = None, out: str | None = None) -> DataFrame:
     """Bring stored revenue per transaction up to date with entries that arrived from ``since`` on.
 
-    The table under ``out`` (a fresh folder under the shared directory by default) first
-    holds the revenue of earlier entries; then only the transactions that later entries
-    touch are replaced. Repeating a refresh changes nothing. Returns each touched
-    transaction's entry counts and net revenue before and after. Read the table with
-    ``stored_revenue``.
+    ``stored`` is the ``out`` of an earlier refresh that covers all entries before ``since``;
+    without it, that state is built first. The refresh reads only the new entries and adds them to
+    what is stored, so it can be repeated: ``stored`` stays as it is, and the table as of now is
+    written to ``out`` (read it with ``stored_revenue``). Returns each touched transaction's entry
+    counts and net revenue before and after.
     """
-    buckets = reports.ledger_buckets(_src(spark, root))
-    early = F.col("synced_at") < F.lit(since).cast("timestamp_ntz")
-    out = out or run_folder(spark, "revenue")
-    create_keyed_table(spark, out, parts)
-    touched = buckets.filter(~early).select("transactionid").distinct()
-    affected = buckets.join(touched, "transactionid", "left_semi")
-    after = revenue.revenue_by_transaction(affected)
-    for load, rows in enumerate((revenue.revenue_by_transaction(buckets.filter(early)), after)):
-        merge_latest(rows.withColumn("load", F.lit(load)), out, "transactionid", ["load"])
-    before = revenue.revenue_by_transaction(affected.filter(early)).select(
-        "transactionid", F.col("net_revenue_in_gbp").alias("net_before"))
-    counts = affected.groupBy("transactionid").agg(
-        F.count_if(early).alias("entries_before"), F.count_if(~early).alias("entries_new"))
-    return (counts.join(after, "transactionid").join(before, "transactionid", "left")
-            .select("transactionid", "entries_before", "entries_new", "net_before",
-                    F.col("net_revenue_in_gbp").alias("net_after")))
-
-
-def stored_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """The table that ``revenue_refresh`` keeps under ``root``: revenue per transaction."""
-    return read_keyed_table(spark, root, revenue.BY_TRANSACTION_SCHEMA)
+    buckets, out = reports.ledger_buckets(_src(spark, root)), out or run_folder(spark, "revenue")
+    early = refresh.arrived_before(since, "synced_at")
+    if stored is None:
+        stored = f"{out}-before"
+        write_table(revenue.transaction_sums(buckets.filter(early)), stored)
+    before, new = spark.read.parquet(stored), buckets.filter(~early)
+    after = materialize(refresh.add_entries(before, new), out)
+    counts = new.groupBy("transactionid").agg(F.count(F.lit(1)).alias("entries_new"))
+    was = before.select("transactionid", F.col("entries").alias("entries_before"), F.col("net_revenue_in_gbp").alias("net_before"))
+    return (counts.join(was, "transactionid", "left").join(after, "transactionid")
+            .select("transactionid", F.coalesce("entries_before", F.lit(0)).cast("long").alias("entries_before"), "entries_new",
+                    "net_before", F.col("net_revenue_in_gbp").alias("net_after")))
+
+
+def stored_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``revenue_refresh`` wrote to ``path``: revenue per transaction."""
+    return spark.read.parquet(path).select(*revenue.BY_TRANSACTION)
+
+
+def match_orphan_entries(spark: SparkSession, root: str, window_hours: float = 24) -> DataFrame:
+    """Entries that refer to nothing, each with the payment it most likely belongs to."""
+    src = _src(spark, root)
+    orphans = ledger.orphan_entries(src.ledger_entries, src.payments, src.settlements)
+    return matching.match_orphans(orphans, movements.current_payments(src.payments), window_hours * 3600)
+
+
+def cross_rate_conversion(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every entry's amount in GBP through the day's shortest path of rates, and that path."""
+    src = _src(spark, root)
+    entries = ledger.distinct_entries(src.ledger_entries, ["currency", "amount", "createdat"])
+    return (rate_paths.convert_by_paths(entries, src.fx_rates, "amount", "currency", "createdat", rules.base_currency)
+            .select("id", "currency", "path", "amount_gbp"))
 
 
 def ledger_amount_anomalies(spark: SparkSession, root: str, threshold: float = 10.0) -> DataFrame:

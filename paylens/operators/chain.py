@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from paylens.rules import DEFAULT_RULES, SETTLED_STATUSES, Rules
 LIST_SEPARATOR = ", "
 
 
-def distinct_documents(chain_txns: DataFrame) -> DataFrame:
-    """One row per document: rows with equal ``_id`` are copies, so any of them will do."""
-    return distinct_by_key(chain_txns, "_id")
+def distinct_documents(chain_txns: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per document, with the ``columns`` needed: rows with equal ``_id`` are copies."""
+    return distinct_by_key(chain_txns, "_id", columns)
 
 
 def mark_topups(addresses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -25,13 +27,13 @@ def mark_topups(addresses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return addresses.select("id", F.when(hit, F.lit(rules.topup_label)).alias("topup_mark"))
 
 
-def keep_confirmed(chain_txns: DataFrame, rules: Rules = DEFAULT_RULES,
-                   require_payment: bool = True) -> DataFrame:
+def keep_confirmed(chain_txns: DataFrame, rules: Rules = DEFAULT_RULES, require_payment: bool = True,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct documents in the confirmed state (exact text), optionally with a payment id."""
     cond = F.col("state") == rules.confirmed_state
     if require_payment:
         cond = cond & F.col("paymentId").isNotNull()
-    return distinct_documents(chain_txns.filter(cond))
+    return distinct_documents(chain_txns.filter(cond), columns)
 
 
 def attach_addresses(transactions: DataFrame, addresses: DataFrame,
@@ -93,7 +95,7 @@ def chain_summary(chain_txns: DataFrame, addresses: DataFrame, rules: Rules = DE
                   merge_topups: bool | None = None) -> DataFrame:
     """Confirmed transfers with marks and destinations, rolled up per payment."""
     merge = rules.merge_topups if merge_topups is None else merge_topups
-    confirmed = keep_confirmed(chain_txns, rules)
+    confirmed = keep_confirmed(chain_txns, rules, columns=["paymentId", "addressId", "txHash", "details_destinations", "__v"])
     marked = destination_at_version(attach_addresses(confirmed, addresses, rules))
     return rollup_chain_transactions(marked, merge)
 
@@ -133,7 +135,7 @@ def payment_chain_amounts(payments: DataFrame, chain_txns: DataFrame,
     Transfers are summed per (payment, currency) before the join, so a payment with
     many transfers reaches the join as a few rows.
     """
-    docs = keep_confirmed(chain_txns, rules)
+    docs = keep_confirmed(chain_txns, rules, columns=["paymentId", "currency", "amount", "decimals"])
     per_currency = (docs.groupBy(F.col("paymentId").alias("_pid"), F.col("currency").alias("_cur"))
                     .agg(F.sum(base_units_to_decimal(F.col("amount"), F.col("decimals")))
                          .alias("_value"), F.count(F.lit(1)).alias("_docs")))

@@ -7,6 +7,8 @@ An entry is a credit or a debit of one amount in one currency, typed by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,9 @@ def entry_type() -> Column:
     return F.upper(F.col("transactiontype"))
 
 
-def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """One row per entry: rows with equal ``id`` are copies.
-
-    Only the columns used later are read and shuffled.
-    """
-    return distinct_by_key(ledger, "id")
+def distinct_entries(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per entry, with the ``columns`` needed: rows with equal ``id`` are copies."""
+    return distinct_by_key(ledger, "id", columns)
 
 
 def real_merchant_condition(rules: Rules = DEFAULT_RULES) -> Column:
@@ -108,14 +107,14 @@ def scope_condition(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def keep_ledger_scope(ledger: DataFrame, rules: Rules = DEFAULT_RULES,
-                      excluded: DataFrame | None = None) -> DataFrame:
-    """Entries that count for revenue, one row per id, all columns unchanged.
+                      excluded: DataFrame | None = None, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+    """Entries that count for revenue, one row per id, with their ``columns`` unchanged.
 
     ``excluded`` optionally holds a long list of transaction ids (column
     ``transactionid``) to drop with an anti-join instead of an IN list.
     """
     kept = exclude_transactions(ledger.filter(scope_condition(rules)), rules, excluded)
-    return distinct_entries(kept).select(*LEDGER_COLUMNS)
+    return distinct_entries(kept, columns)
 
 
 def split_entry_sides(ledger: DataFrame) -> DataFrame:
@@ -205,7 +204,7 @@ def local_revenue_and_cost(ledger: DataFrame) -> DataFrame:
 def classify_entries(ledger: DataFrame, fx_rates: DataFrame, merchants: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Scope, adjustments, GBP conversion, buckets, local revenue and sides, per entry."""
-    scoped = keep_ledger_scope(ledger, rules)
+    scoped = keep_ledger_scope(ledger, rules, columns=[c for c in LEDGER_COLUMNS if c != "synced_at"])
     parsed = parse_adjustments(scoped, merchants, rules)
     converted = attach_amount_gbp(parsed, fx_rates, rules)
     return split_entry_sides(local_revenue_and_cost(bucket_amounts(converted)))

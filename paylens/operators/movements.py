@@ -8,7 +8,7 @@ their paid amount from the status rules below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import day_of, distinct_by_key, latest_per_key
@@ -26,6 +26,23 @@ def current_payments(payments: DataFrame) -> DataFrame:
     return latest_per_key(payments, "id", ["updatedat", "synced_at"])
 
 
+def status_transitions(payments: DataFrame, following: str | None = None) -> DataFrame:
+    """Each payment's first version and every later change of its status, in order.
+
+    ``id``, ``changed_at``, ``from_status`` (NULL for the first) and ``to_status``; a column
+    named ``following`` may give the time of the payment's next change.
+    """
+    order = Window.partitionBy("id").orderBy("updatedat", "synced_at")
+    versions = distinct_by_key(payments, ["id", "updatedat"], ["synced_at", "status"]).withColumns({
+        "_before": F.lag("status").over(order), "_first": F.row_number().over(order) == 1})
+    changes = versions.filter(F.col("_first") | ~F.col("status").eqNullSafe(F.col("_before"))).select(
+        "id", F.col("updatedat").alias("changed_at"), F.when(~F.col("_first"), F.col("_before")).alias("from_status"),
+        F.col("status").alias("to_status"))
+    if following is None:
+        return changes
+    return changes.withColumn(following, F.lead("changed_at").over(Window.partitionBy("id").orderBy("changed_at")))
+
+
 def keep_merchant_prefix(df: DataFrame, prefix: str = DEFAULT_RULES.merchant_prefix,
                          column: str = "merchantid") -> DataFrame:
     """Keep rows whose merchant id starts with ``prefix`` (case-sensitive; NULL drops).
@@ -85,7 +102,8 @@ def normalize_settlements(settlements: DataFrame, rules: Rules = DEFAULT_RULES)
     status. Rows with equal ``id`` are copies and count once (exact repeats are
     removed); the prefix filter runs first so that it reaches the scan.
     """
-    kept = distinct_by_key(keep_merchant_prefix(settlements, rules.merchant_prefix), "id")
+    kept = distinct_by_key(keep_merchant_prefix(settlements, rules.merchant_prefix), "id", [
+        "transactionid", "createdat", "internalstatus", "amount", "currency", "merchantid", "accountid"])
     amount = F.col("amount").cast("double")
     return kept.select(
         F.col("transactionid").alias("id"), "createdat",

@@ -54,26 +54,31 @@ def side_counts() -> list[Column]:
             F.count(F.when(side == "DEBIT", 1)).alias("debit_entries")]
 
 
-# Columns of ``revenue_by_transaction``.
-BY_TRANSACTION_SCHEMA = (
-    "transactionid string, ledger_createdat timestamp_ntz, fee_amount_gbp double, network_fee_amount_gbp double, "
-    "network_fee_coverage_amount_gbp double, topup_external_amount_gbp double, "
-    "transfer_external_amount_gbp double, network_internal_amount_gbp double, fee_refund_amount_gbp double, "
-    "network_fee_refund_amount_gbp double, fx_amount_gbp double, gross_revenue_in_gbp double, "
-    "cost_in_gbp double, net_revenue_in_gbp double, credit_entries long, debit_entries long")
+BY_TRANSACTION = [
+    "transactionid", "ledger_createdat", "fee_amount_gbp", "network_fee_amount_gbp",
+    "network_fee_coverage_amount_gbp", "topup_external_amount_gbp",
+    "transfer_external_amount_gbp", "network_internal_amount_gbp", "fee_refund_amount_gbp",
+    "network_fee_refund_amount_gbp", "fx_amount_gbp", "gross_revenue_in_gbp", "cost_in_gbp",
+    "net_revenue_in_gbp", "credit_entries", "debit_entries"]
+
+
+def transaction_sums(buckets: DataFrame) -> DataFrame:
+    """Per ledger transaction id: ``BY_TRANSACTION`` and the number of ``entries``."""
+    grouped = buckets.groupBy("transactionid").agg(
+        F.min("createdat").alias("ledger_createdat"), *bucket_sums(), *side_counts(), F.count(F.lit(1)).alias("entries"))
+    return with_measures(grouped).select(*BY_TRANSACTION, "entries")
+
+
+def total_transactions(parts: DataFrame) -> DataFrame:
+    """``transaction_sums`` of several sets of entries as those of all entries together."""
+    counts = [F.sum(c).alias(c) for c in ("credit_entries", "debit_entries", "entries")]
+    grouped = parts.groupBy("transactionid").agg(F.min("ledger_createdat").alias("ledger_createdat"), *bucket_sums(), *counts)
+    return with_measures(grouped).select(*BY_TRANSACTION, "entries")
 
 
 def revenue_by_transaction(buckets: DataFrame) -> DataFrame:
     """Per ledger transaction id: bucket sums, gross, cost, net, side counts, first time."""
-    grouped = buckets.groupBy("transactionid").agg(
-        F.min("createdat").alias("ledger_createdat"), *bucket_sums(), *side_counts())
-    out = with_measures(grouped)
-    return out.select(
-        "transactionid", "ledger_createdat", "fee_amount_gbp", "network_fee_amount_gbp",
-        "network_fee_coverage_amount_gbp", "topup_external_amount_gbp",
-        "transfer_external_amount_gbp", "network_internal_amount_gbp", "fee_refund_amount_gbp",
-        "network_fee_refund_amount_gbp", "fx_amount_gbp", "gross_revenue_in_gbp", "cost_in_gbp",
-        "net_revenue_in_gbp", "credit_entries", "debit_entries")
+    return transaction_sums(buckets).drop("entries")
 
 
 # Grouping keys of the reconciliation taken from the payments mart, in mart order.

@@ -14,9 +14,13 @@ from paylens.rules import COST_TYPES, DEFAULT_RULES, GROSS_MINUS_GBP, GROSS_PLUS
 from paylens.sources import Sources
 
 
+# What the reports need to know of an entry.
+_ENTRY = ["transactionid", "transactiontype", "amount", "currency", "debitcredit", "createdat", "merchantid", "synced_at"]
+
+
 def ledger_buckets(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Scoped entries with ``amount_gbp`` and the GBP bucket columns."""
-    scoped = ledger.keep_ledger_scope(src.ledger_entries, rules)
+    scoped = ledger.keep_ledger_scope(src.ledger_entries, rules, columns=_ENTRY)
     return ledger.bucket_amounts(ledger.attach_amount_gbp(scoped, src.fx_rates, rules))
 
 
@@ -56,7 +60,7 @@ def revenue_by_client_month(src: Sources, rules: Rules = DEFAULT_RULES) -> DataF
 
 def daily_local_revenue_by_currency(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily gross revenue and cost per currency in the entries' own units."""
-    e = ledger.local_revenue_and_cost(ledger.keep_ledger_scope(src.ledger_entries, rules))
+    e = ledger.local_revenue_and_cost(ledger.keep_ledger_scope(src.ledger_entries, rules, columns=_ENTRY))
     return (e.groupBy("currency", day_of(F.col("createdat")).alias("day"))
             .agg(F.sum("gross_revenue_local").alias("gross_revenue_local"),
                  F.sum("cost_local").alias("cost_local"),
@@ -180,16 +184,7 @@ def payment_versions(payments: DataFrame) -> DataFrame:
 
 def payment_status_transitions(src: Sources) -> DataFrame:
     """The first version of each payment and every later change of status, in order."""
-    v = payment_versions(src.payments)
-    w = Window.partitionBy("id").orderBy("updatedat", "synced_at")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    t = v.select("id", "updatedat", "status", prev.alias("_prev"), first.alias("_first"))
-    return (t.filter(F.col("_first") | ~F.col("status").eqNullSafe(F.col("_prev")))
-            .select("id", F.col("updatedat").alias("changed_at"),
-                    F.when(F.col("_first"), F.lit(None).cast("string")).otherwise(F.col("_prev"))
-                    .alias("from_status"),
-                    F.col("status").alias("to_status")))
+    return movements.status_transitions(src.payments)
 
 
 def payment_time_to_final(src: Sources) -> DataFrame:
@@ -213,7 +208,7 @@ def payment_ledger_reconciliation(src: Sources, rules: Rules = DEFAULT_RULES) ->
     """Per id: movement rows, in-scope entries, and whether both sides, or only one, hold it."""
     m = (movements.movements(src.payments, src.settlements, rules)
          .groupBy(F.col("id").alias("_mid")).agg(F.count(F.lit(1)).alias("movement_rows")))
-    e = (ledger.keep_ledger_scope(src.ledger_entries, rules)
+    e = (ledger.keep_ledger_scope(src.ledger_entries, rules, columns=["transactionid"])
          .groupBy(F.col("transactionid").alias("_eid")).agg(F.count(F.lit(1)).alias("entry_count")))
     j = m.join(e, F.col("_mid") == F.col("_eid"), "full_outer")
     mr = F.coalesce("movement_rows", F.lit(0)).cast("bigint")

@@ -3,8 +3,9 @@
 from paylens.sources.tables import SCHEMAS, Sources, read_source, read_table
 from paylens.sources.documents import (
     CHAIN_DOCUMENT_SCHEMA,
+    EXPORTED,
     flatten_chain_documents,
-    parse_export_lines,
+    parse_export_texts,
     read_transaction_documents,
     unnest_child,
 )
@@ -16,8 +17,9 @@ __all__ = [
     "read_source",
     "read_table",
     "CHAIN_DOCUMENT_SCHEMA",
+    "EXPORTED",
     "flatten_chain_documents",
-    "parse_export_lines",
+    "parse_export_texts",
     "read_transaction_documents",
     "unnest_child",
     "materialize",

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``; partition columns let later scans prune folders."""
+    """Write ``df`` to ``path``; partition columns let later scans prune folders.
+
+    Rows are first dealt by those columns into pieces of about the advisory partition size, so
+    a folder gets as many files as its data needs, not one from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -117,6 +117,12 @@ class Sources:
         self.options = dict(options or {})
         self._frames: dict[str, DataFrame] = {}
 
+    def replacing(self, **frames: DataFrame) -> Sources:
+        """The same sources with other frames for some of them."""
+        other = Sources(self.spark, self.root, self.fmt, self.options)
+        other._frames = {**self._frames, **frames}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

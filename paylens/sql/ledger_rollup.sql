@@ -11,5 +11,5 @@ mart_rows AS (
 SELECT pm_paymentid, pm_createdat, pm_accountid, COLUMNS('pm_(transaction_type|sub_type|status)'),
        COLUMNS('pm_deposit_.*'), COLUMNS('pm_exit_.*'), pm_txhash_count, pm_txhash, pm_wallet_address,
        pm_merchantid, pm_client, pm_vendor, pm_legal_entity, pl_transactionid, pl_paymentid, pl_subtype, pl_merchantname, ledger_createdat,
-       COLUMNS('sum_(.*)') * coalesce(times, 1) AS '\1', COLUMNS('max_(.*)') AS '\1'
+       COLUMNS('sum_(.*)') * coalesce(times, 1) AS '\1', COLUMNS('max_(.*_currency)') AS '\1', max_pl_type AS pl_type
 FROM mart_rows FULL JOIN entry_sums ON pm_paymentid = pl_transactionid

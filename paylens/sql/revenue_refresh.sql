@@ -1,35 +1,18 @@
-WITH scoped AS (
-    SELECT DISTINCT * FROM ledger_entries
-    WHERE merchantid IS NOT NULL AND NOT starts_with(merchantid, 'xx')
-      AND (paymentmethod IN ('CRYPTO_DEPOSIT', 'CRYPTO_PAYMENT', 'CRYPTO', 'CRYPTO_PAYOUT')
-           OR (paymentmethod IS NULL AND remarks IS NOT NULL))
-      AND transactionid IS NOT NULL
-      AND NOT (upper(transactiontype) IN ('NETWORK_FEE', 'NETWORK_INTERNAL')
-               AND createdat < TIMESTAMP '2020-01-01 00:00:00')),
-rates AS (
-    SELECT targetcurrency AS cur, dateday AS d,
-           CASE WHEN count(*) > 1 THEN error('two usable rates') ELSE max(rate) END AS rate,
-           CASE WHEN count(*) > 1 THEN error('two usable rates') ELSE max(rawinverseamount) END AS inv
-    FROM fx_rates WHERE basecurrency = 'GBP' AND rawinverseamount IS NOT NULL GROUP BY 1, 2),
-conv AS (
-    SELECT s.*, s.amount * r.rate AS amount_gbp
-    FROM scoped s LEFT JOIN rates r ON r.cur = s.currency AND r.d = CAST(s.createdat AS DATE)),
-b AS (SELECT e.*,
-    CASE WHEN upper(transactiontype) = 'FEE' THEN amount_gbp ELSE 0 END AS fee_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'NETWORK_FEE' THEN amount_gbp ELSE 0 END AS network_fee_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'NETWORK_FEE_COVERAGE' THEN amount_gbp ELSE 0 END AS network_fee_coverage_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'NETWORK_INTERNAL' THEN amount_gbp ELSE 0 END AS network_internal_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'FEE_REFUND' THEN amount_gbp ELSE 0 END AS fee_refund_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'NETWORK_FEE_REFUND' THEN amount_gbp ELSE 0 END AS network_fee_refund_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'TRANSFER_EXTERNAL' THEN amount_gbp ELSE 0 END AS transfer_external_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'TOPUP_EXTERNAL' THEN amount_gbp ELSE 0 END AS topup_external_amount_gbp,
-    CASE WHEN upper(transactiontype) = 'FX' THEN
-        CASE WHEN upper(debitcredit) = 'CREDIT' THEN amount_gbp WHEN upper(debitcredit) = 'DEBIT' THEN -amount_gbp ELSE 0 END
-    ELSE 0 END AS fx_amount_gbp FROM conv e)
-SELECT transactionid, count(*) FILTER (synced_at < TIMESTAMP '2021-01-01') AS entries_before,
-       count(*) FILTER (synced_at >= TIMESTAMP '2021-01-01') AS entries_new,
-       (sum(fee_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01') + sum(network_fee_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01') + sum(network_fee_coverage_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01') + sum(topup_external_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01')
-        - sum(fee_refund_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01') - sum(network_fee_refund_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01') - sum(transfer_external_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01') - sum(network_internal_amount_gbp) FILTER (synced_at < TIMESTAMP '2021-01-01')) AS net_before,
-       (sum(fee_amount_gbp)  + sum(network_fee_amount_gbp)  + sum(network_fee_coverage_amount_gbp)  + sum(topup_external_amount_gbp) 
-        - sum(fee_refund_amount_gbp)  - sum(network_fee_refund_amount_gbp)  - sum(transfer_external_amount_gbp)  - sum(network_internal_amount_gbp) ) AS net_after
-FROM b GROUP BY 1 HAVING count(*) FILTER (synced_at >= TIMESTAMP '2021-01-01') > 0
+-- Net revenue is what entries add and take away by kind. It is unknown only if all entries are
+-- of one kind that counts and none has an amount in GBP.
+WITH signs(kind, effect) AS (VALUES
+    ('FEE', 1), ('FEE_REFUND', -1), ('NETWORK_FEE', 1), ('NETWORK_FEE_COVERAGE', 1), ('NETWORK_FEE_REFUND', -1),
+    ('NETWORK_INTERNAL', -1), ('TOPUP_EXTERNAL', 1), ('TRANSFER_EXTERNAL', -1)),
+entries AS (
+    SELECT transactionid, synced_at < TIMESTAMP '2021-01-01' AS early, upper(transactiontype) AS kind, amount_gbp,
+           coalesce(effect, 0) AS effect
+    FROM ledger_scope_filter JOIN ledger_amount_gbp USING (id) LEFT JOIN signs ON signs.kind = upper(transactiontype)),
+upto AS (SELECT *, true AS before FROM entries WHERE early UNION ALL SELECT *, false FROM entries),
+nets AS (
+    SELECT transactionid, before, count(*) AS entries, count(*) FILTER (NOT early) AS late,
+           if(count(amount_gbp) = 0 AND count(DISTINCT kind) = 1 AND bool_or(effect <> 0), NULL,
+              coalesce(sum(effect * amount_gbp), 0)) AS net
+    FROM upto GROUP BY ALL)
+SELECT a.transactionid, coalesce(b.entries, 0) AS entries_before, a.late AS entries_new, b.net AS net_before, a.net AS net_after
+FROM (FROM nets WHERE NOT before) a LEFT JOIN (FROM nets WHERE before) b USING (transactionid)
+WHERE a.late > 0

@@ -5,6 +5,7 @@ in a checkpoint folder on shared storage, and writes its output so that a stop a
 restart neither loses nor repeats rows.
 """
 
+from paylens.streaming.exports import DOCUMENT_SCHEMA, load_export_files, read_export_report
 from paylens.streaming.jobs import (
     HOURLY_SCHEMA,
     append_unique,
@@ -15,16 +16,24 @@ from paylens.streaming.jobs import (
     upsert_and_delete,
     upsert_latest,
 )
-from paylens.streaming.keyed_table import read_keyed_table
+from paylens.streaming.monitors import read_stalled, read_unconfirmed, watch_confirmations, watch_statuses
+from paylens.streaming.snapshots import read_snapshot
 
 __all__ = [
+    "DOCUMENT_SCHEMA",
     "HOURLY_SCHEMA",
     "append_unique",
     "daily_revenue_stream",
     "hourly_fee_stream",
+    "load_export_files",
+    "read_export_report",
     "read_landing",
-    "read_keyed_table",
     "read_live_rows",
+    "read_snapshot",
+    "read_stalled",
+    "read_unconfirmed",
     "upsert_and_delete",
     "upsert_latest",
+    "watch_confirmations",
+    "watch_statuses",
 ]

@@ -9,7 +9,8 @@ from paylens import jobs
 from paylens.oracle import ORACLE_SQL
 
 # Jobs that run as streams are checked with their replay harness elsewhere.
-STREAMED = {"payments_cdc_merge", "payments_cdc_deletions", "ledger_stream_dedupe", "ledger_hourly_fee_stream"}
+STREAMED = {"payments_cdc_merge", "payments_cdc_deletions", "ledger_stream_dedupe", "ledger_hourly_fee_stream",
+            "unconfirmed_payment_alerts", "stalled_payment_monitor", "load_export_files"}
 # Job functions whose name differs from the result they produce.
 ALIASES = {"movements": "movements_table"}
 # Jobs that convert amounts at daily rates; conflicting usable rates make them fail.
