@@ -47,7 +47,7 @@ def match_orphans(orphans: DataFrame, payments: DataFrame, window_seconds: float
     paid = materialize(paid.join(entries.select("merchantid", "currency").distinct(), ["merchantid", "currency"], "left_semi"), f"{folder}/payments")
     found: list[DataFrame] = []
     for step in steps:
-        band = max(1, round(window_seconds * 1_000_000 / step))
+        band = round(window_seconds * 1_000_000 / step)
         pairs = _pairs(_without(entries, found, "entry_id"), _without(paid, found, "paymentid"), band)
         while True:
             pairs = materialize(pairs, f"{folder}/pairs-{step}-{len(found)}")
@@ -66,10 +66,11 @@ def _without(df: DataFrame, found: list[DataFrame], key: str) -> DataFrame:
 
 def _pairs(entries: DataFrame, payments: DataFrame, band: int) -> DataFrame:
     """All pairs that fit and lie at most ``band`` microseconds apart, joined on slots of that length."""
-    slot = F.floor(F.col("entry_id_at") / band)
+    slot_of = lambda at: F.floor(F.col(at) / max(1, band))
+    slot = slot_of("entry_id_at")
     apart = F.abs(F.col("entry_id_at") - F.col("paymentid_at"))
     near = entries.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-    return (near.join(payments.withColumn("slot", F.floor(F.col("paymentid_at") / band)), ["merchantid", "currency", "slot"])
+    return (near.join(payments.withColumn("slot", slot_of("paymentid_at")), ["merchantid", "currency", "slot"])
             .filter((F.col("amount") <= F.col("sourceamount")) & (apart <= band))
             .select(apart.alias("micros"), "entry_id", "paymentid"))
 
