@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,14 +31,13 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[s
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The row with the greatest ``order`` tuple per key; exact repeats become one row.
+    """The row with the greatest ``order`` values per key; exact repeats become one row.
 
-    Each column is a ``max_by`` of its own, so that columns nothing later uses are neither
-    read nor shuffled, and the map side keeps only its latest version per key.
+    Rows that tie on the order are copies in the replicated tables, so any of them is the
+    latest version. Ranking takes one shuffle by key and one sort, and carries only the
+    columns that are used later.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    # Rows that tie on the order are copies in the replicated tables, so any of them
-    # is the latest version; comparing whole rows as a tiebreak would only cost time.
-    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    return (df.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in df.columns if c not in keys])
-            .select(*df.columns))
+    newest_first = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first))
+    return df.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
