@@ -14,8 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.row_keys import row_key
 from paylens.session import shared_dir
 
+# Where a line stands, in the order of the corpus.
+_PLACE = ["row", "mark", "number"]
+
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
@@ -103,10 +107,14 @@ def _looked_up(line: Column, size: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def _row() -> list[Column]:
+    """What a row is known by: its id, and a hash of its text, since rows may share an id."""
+    return [row_key().alias("row"), F.xxhash64("text").alias("mark")]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a visible character of documents that have a ``doc_id``."""
-    return (docs.filter(F.col("doc_id").isNotNull())
-            .select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """One row per line with a visible character."""
+    return (docs.select(*_row(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
             .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("id", F.xxhash64("line")))
 
@@ -131,17 +139,19 @@ def _letter_pairs(line: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """``(doc_id, number)`` of every line that repeats an earlier one; lines count from 0.
+    """``(row, mark, number)`` of every line that repeats an earlier one; lines count from 0.
 
-    Earlier means a smaller ``doc_id``, or a smaller number in the same document. A line
-    repeats another if they are equal, or if both have at least ``min_chars`` code points
-    and differ by at most ``edits`` edits. Lines without visible characters never repeat.
+    ``row`` is the document's ``doc_id``, or a number after all usual ids where it has none, and
+    ``mark`` a hash of its text. Earlier means a smaller row, or a smaller number in the same
+    document. A line repeats another if they are equal, or if both have at least ``min_chars``
+    code points and differ by at most ``edits`` edits. Lines without visible characters never
+    repeat. Rows that share an id are told apart by their texts; equal rows are one document.
     """
     shared_dir(docs.sparkSession)
     lines = _lines(docs)
     # Texts and places apart: both uses of the texts can then share one shuffle.
     texts = lines.groupBy("id").agg(F.first("line").alias("line"))
-    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times"))
+    first = lines.groupBy("id").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("times"))
     near = texts.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars)
     rows = (near.join(_meeting_lines(near, edits), "id").join(first.drop("times"), "id")
             .withColumn("pairs", _letter_pairs(F.col("line"))).checkpoint())
@@ -159,29 +169,29 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     # Stored, and without the many lines that occur once: a very common line can then be split.
     repeats = (first.join(later.withColumn("near", F.lit(True)), "id", "left")
                .filter(F.col("near") | (F.col("times") > 1)).select("id", "first", "near").checkpoint())
-    return (lines.select("doc_id", "number", "id").join(repeats, "id")
-            .filter(F.col("near") | (F.struct("doc_id", "number") != F.col("first"))).select("doc_id", "number"))
+    return (lines.select(*_PLACE, "id").join(repeats, "id")
+            .filter(F.col("near") | (F.struct(*_PLACE) != F.col("first"))).select(*_PLACE))
 
 
 def line_report(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """One row per document: ``doc_id``, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
-    Null texts have no lines. Rows with equal ``doc_id`` share their removed lines; rows
-    without one are kept whole. Other columns are ignored.
+    Null texts have no lines. Rows without ``doc_id`` come after all others. Other columns are
+    ignored.
     """
-    gone = (repeated_lines(docs, edits, min_chars).groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.sort_array(F.collect_set("number")).alias("gone")))
+    gone = repeated_lines(docs, edits, min_chars).groupBy("row", "mark").agg(F.sort_array(F.collect_set("number")).alias("gone"))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    return (docs.select(F.col("doc_id").cast("long"), F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"))
-            .join(gone, F.col("doc_id") == F.col("_id"), "left")
+    return (docs.select(F.col("doc_id").cast("long"), F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"), *_row())
+            .join(gone, ["row", "mark"], "left")
             .select("doc_id", "n_lines", F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
                     F.coalesce("gone", F.array().cast("array<int>")).alias("removed_lines")))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines taken out of the texts; every row stays, if only empty."""
-    gone = (repeated_lines(docs, edits, min_chars).groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.map_from_arrays(F.collect_set("number"), F.collect_set("number")).alias("gone")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.map_contains_key("gone", i)), "\n")
-    return (docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns))
+    gone = (repeated_lines(docs, edits, min_chars).groupBy(F.col("row").alias("_row"), F.col("mark").alias("_mark"))
+            .agg(F.map_from_arrays(F.collect_set("number"), F.collect_set("number")).alias("_gone")))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.map_contains_key("_gone", i)), "\n")
+    row, mark = _row()
+    return (docs.join(gone, (row == F.col("_row")) & (mark == F.col("_mark")), "left")
+            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns))

@@ -114,7 +114,16 @@ def test_repeated_lines_match_brute_force(spark):
             if any(line == s or min(len(line), len(s)) >= 20 and _distance(line, s) <= 2 for s in seen):
                 want.add((i, k))
             seen.append(line)
-    assert {tuple(r) for r in line_dedup.repeated_lines(_table(spark, rows)).collect()} == want
+    assert {(r["row"], r["number"]) for r in line_dedup.repeated_lines(_table(spark, rows)).collect()} == want
+
+
+def test_lines_that_occur_once_stay_in_rows_that_share_an_id(spark):
+    said, once, other = "a line that is said again and again", "this line stands nowhere else at all", "nor is there another one like this"
+    rows = [(1, said), (2, f"{said}\n{once}"), (2, f"{other}\n{said}"), (None, f"{once}!\nfirst of its kind, without an id"), (None, said)]
+    cleaned = line_dedup.without_repeated_lines(_table(spark, rows)).collect()
+    assert sorted((r.doc_id or 9, r.text) for r in cleaned) == [(1, said), (2, other), (2, once), (9, ""), (9, "first of its kind, without an id")]
+    assert sorted((r.doc_id or 9, r.n_lines, r.n_removed) for r in line_dedup.line_report(_table(spark, rows)).collect()) == [
+        (1, 1, 0), (2, 2, 1), (2, 2, 1), (9, 1, 1), (9, 2, 1)]
 
 
 def test_simhash_groups_match_brute_force(docs, texts):
