@@ -25,6 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     conf = dict(JOB_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    # Recording the Python line of every column takes a fifth of the time that plans take to build.
+    conf["spark.python.sql.dataFrameDebugging.enabled"] = "false"
     # Stored states of iterative jobs go once nothing refers to them any more.
     conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
