@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import latest_per_key
-from paylens.operators import (audit, chain, fx, graph, ledger, matching, merchants, movements, rate_paths, revenue, stats,
-                               tracing)
+from paylens.operators import (accounts, audit, chain, discovery, fx, graph, ledger, matching, merchants, movements, rate_paths,
+                               revenue, similar_names, stats, tracing)
 from paylens.plans import marts, refresh, reports
 from paylens.rules import DEFAULT_RULES, Rules
 from paylens.session import apply_job_conf, run_folder, shared_dir
 from paylens.sources import (EXPORTED, Sources, flatten_chain_documents, materialize, parse_export_texts, unnest_child,
                              write_table)
-from paylens.sources.tables import KEYS
+from paylens.sources.tables import KEYS, SCHEMAS
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -311,6 +311,13 @@ def client_name_near_misses(spark: SparkSession, root: str) -> DataFrame:
     return merchants.client_name_near_misses(src.merchants, src.client_names)
 
 
+def similar_client_names(spark: SparkSession, root: str, min_similarity: float = 0.55, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merchants missing from the name sheet, with sheet names that share most of their words."""
+    src = _src(spark, root)
+    shared_dir(spark)
+    return similar_names.similar_client_names(src.merchants, src.client_names, rules.client_source, min_similarity)
+
+
 def payment_status_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Final statuses per merchant and creation month."""
     return reports.payment_status_funnel(_src(spark, root))
@@ -560,6 +567,17 @@ def approx_accounts_per_merchant_month(spark: SparkSession, root: str) -> DataFr
                  F.count(F.lit(1)).alias("entries")))
 
 
+def account_sessions(spark: SparkSession, root: str, gap_seconds: int = 3600) -> DataFrame:
+    """Bursts of ledger activity per account, split where it was quiet for longer than the gap."""
+    return accounts.account_sessions(_src(spark, root).ledger_entries, gap_seconds)
+
+
+def account_sketches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct and returning accounts per month, from small daily summaries stored under ``out``."""
+    daily = materialize(accounts.daily_sketches(_src(spark, root).ledger_entries), out or run_folder(spark, "account-sketches"))
+    return accounts.monthly_accounts(daily)
+
+
 def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Activity span and volumes per account across payments and entries."""
     return reports.account_activity_summary(_src(spark, root))
@@ -599,3 +617,18 @@ def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
         ("ledger_payment", entries, "transactionid", pay, "id"),
     ]
     return audit.audit_relationships(specs)
+
+
+def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    src = _src(spark, root)
+    return {name: getattr(src, name) for name in SCHEMAS}
+
+
+def discover_relationships(spark: SparkSession, root: str, max_missing: float = 0.05) -> DataFrame:
+    """Which columns of the sources refer to which others, judged by their values."""
+    return discovery.discover_relationships(_tables(spark, root), max_missing)
+
+
+def discover_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest sets of columns that identify a row of each source."""
+    return discovery.discover_keys(_tables(spark, root))
