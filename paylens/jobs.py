@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions import latest_per_key
+from paylens.functions import distinct_by_key, latest_per_key
 from paylens.operators import (accounts, audit, chain, discovery, fx, graph, ledger, matching, merchants, movements, rate_paths,
                                revenue, similar_names, stats, tracing)
 from paylens.plans import marts, refresh, reports
@@ -600,13 +600,14 @@ def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
     # Tables that take part in several relationships are de-duplicated once and their
     # key columns stored, instead of repeating the de-duplication per relationship.
     pay = movements.current_payments(src.payments).select("id", "merchantid").checkpoint(eager=True)
-    docs = chain.distinct_documents(src.chain_txns).select("paymentId", "addressId").checkpoint(eager=True)
-    merch = src.merchants.dropDuplicates().select("id", "issuerentityid").checkpoint(eager=True)
-    sett = src.settlements.dropDuplicates()
-    addr = src.addresses.dropDuplicates()
-    routes = src.merchant_routes.dropDuplicates()
-    ents = src.legal_entities.dropDuplicates()
-    entries = ledger.distinct_entries(src.ledger_entries)
+    docs = chain.distinct_documents(src.chain_txns, ["paymentId", "addressId"]).checkpoint(eager=True)
+    # Parents are compared as whole rows: two that share a key but differ are what is looked for.
+    merch = src.merchants.distinct().select("id", "issuerentityid").checkpoint(eager=True)
+    addr, ents = src.addresses.distinct(), src.legal_entities.distinct()
+    # Of children only the key columns are read.
+    sett = distinct_by_key(src.settlements, "id", ["merchantid"])
+    routes = distinct_by_key(src.merchant_routes, ["_sdc_source_key_id", "_sdc_level_0_id"], [])
+    entries = ledger.distinct_entries(src.ledger_entries, ["transactionid"])
     specs = [
         ("payment_chain", docs, "paymentId", pay, "id"),
         ("chain_address", docs, "addressId", addr, "id"),

@@ -64,12 +64,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .select("node", F.coalesce("_label", "node").alias("component")))
 
 
-# Name of the virtual document that carries the mass of nodes without out-edges, and the
-# number of documents that hand it on, each to its share of all nodes.
-_SPREAD_DOC = "\u0000spread"
-_SPREAD_OVER = 64
-
-
 def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.85,
              tol: float = 1e-10, max_iter: int = 500, rounds_per_store: int = 4) -> DataFrame:
     """PageRank of a graph whose edges join every source of a document to every target.
@@ -80,11 +74,11 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     between stored states is below ``tol``, and raises ``RuntimeError`` if that takes more
     than ``max_iter`` rounds. Returns ``(node, score)``, summing to 1.
 
-    The mass of nodes without out-edges travels through one virtual document whose
-    sources are those nodes (each with out-weight N) and whose targets are all nodes,
-    so a round reads the previous ranks once; it hands the mass on through many documents,
-    so that no key holds all nodes. ``rounds_per_store`` rounds are chained
-    into one plan and then stored with a reliable checkpoint.
+    What nodes without out-edges spread reaches every node alike, just as teleport does, so it
+    only scales all scores. It is left out of the rounds, which then end as soon as the score
+    that still flows along edges has run out, and made up for by scaling the sum to 1.
+    ``rounds_per_store`` rounds are chained into one plan and then stored with a reliable
+    checkpoint.
     """
     spark = doc_sources.sparkSession
     shared_dir(spark)
@@ -92,44 +86,28 @@ def pagerank(doc_sources: DataFrame, doc_targets: DataFrame, damping: float = 0.
     ns = doc_sources.groupBy("doc").agg(F.count(F.lit(1)).alias("_ns"))
     nt = doc_targets.groupBy("doc").agg(F.count(F.lit(1)).alias("_nt"))
     both = ns.join(nt, "doc", "inner")
-    src = doc_sources.join(both.select("doc", "_nt"), "doc", "inner").select("doc", "node", "_nt")
-    dst = doc_targets.join(both.select("doc"), "doc", "inner").select("doc", "node")
-    out_w = src.groupBy("node").agg(F.sum("_nt").alias("out_w"))
-    nodes = _store(src.select("node").unionByName(dst.select("node")).distinct()
-                   .join(out_w, "node", "left"))
+    src = _store(doc_sources.join(both.select("doc", "_nt"), "doc", "inner").select("doc", "node", "_nt"))
+    dst = _store(doc_targets.join(both.select("doc"), "doc", "inner").select("doc", "node"))
+    # Each rank row carries its node's out-weight, so a round needs no extra join.
+    out_w = src.groupBy("node").agg(F.sum("_nt").cast("double").alias("_w"))
+    nodes = _store(src.select("node").unionByName(dst.select("node")).distinct().join(out_w, "node", "left"))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
-    spread = F.lit(_SPREAD_DOC)
-    handed_on = F.concat(spread, F.pmod(F.hash("node"), F.lit(_SPREAD_OVER)).cast("string"))
-    names = F.when(F.col("doc") == spread, F.array(*[F.lit(f"{_SPREAD_DOC}{k}") for k in range(_SPREAD_OVER)])) \
-        .otherwise(F.array("doc"))
-    src_all = _store(src.select("doc", "node").unionByName(
-        nodes.filter(F.col("out_w").isNull()).select(spread.alias("doc"), "node")))
-    dst_all = _store(dst.unionByName(nodes.select(handed_on.alias("doc"), "node")))
-    # Each rank row carries its node's out-weight, so a round needs no extra join.
-    weights = _store(nodes.select("node", F.coalesce("out_w", F.lit(n)).cast("double").alias("_w")))
-    ranks = _store(weights.select("node", "_w", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
-    done = 0
-    while done < max_iter:
-        prev = ranks
+    ranks = nodes.withColumn("rank", F.lit(teleport))
+    for done in range(rounds_per_store, max_iter + rounds_per_store, rounds_per_store):
         step = ranks
-        for _ in range(min(rounds_per_store, max_iter - done)):
-            share = step.select("node", (F.col("rank") / F.col("_w")).alias("_share"))
-            mass = src_all.join(share, "node").groupBy("doc").agg(F.sum("_share").alias("_mass")) \
-                .select(F.explode(names).alias("doc"), "_mass")
-            contrib = dst_all.join(mass, "doc").groupBy("node").agg(F.sum("_mass").alias("_in"))
-            step = (weights.join(contrib, "node", "left")
-                    .select("node", "_w",
-                            (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                            .alias("rank")))
-            done += 1
-        ranks = _store(step)
-        delta = (ranks.join(prev.withColumnRenamed("rank", "_old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-        if delta < tol:
-            break
-    else:
-        raise RuntimeError(f"scores still change by {delta:.3g} after {done} rounds")
-    return ranks.select("node", F.col("rank").alias("score"))
+        for _ in range(rounds_per_store):
+            share = step.filter("_w IS NOT NULL").select("node", (F.col("rank") / F.col("_w")).alias("_share"))
+            mass = src.join(share, "node").groupBy("doc").agg(F.sum("_share").alias("_mass"))
+            income = dst.join(mass, "doc").groupBy("node").agg(F.sum("_mass").alias("_in"))
+            step = nodes.join(income, "node", "left").select(
+                "node", "_w", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+        step = _store(step)
+        delta, total = (step.join(ranks.select("node", F.col("rank").alias("_old")), "node")
+                        .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum("rank")).first())
+        ranks = step
+        if delta < tol * total:
+            return ranks.select("node", (F.col("rank") / F.lit(total)).alias("score"))
+    raise RuntimeError(f"scores still change by {delta / total:.3g} after {done} rounds")
