@@ -53,7 +53,9 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, compared with an edited text and the next document."""
     prints = document_fingerprints.edit_fingerprints(_documents(spark, root)).checkpoint()
-    return prints.join(document_fingerprints.close_fingerprints(prints), "fingerprint").select(*prints.columns, "n_close")
+    # Stored before it is joined: the rows of a fingerprint that very many texts share can then be split.
+    close = document_fingerprints.close_fingerprints(prints).checkpoint()
+    return prints.join(close, "fingerprint").select(*prints.columns, "n_close")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
