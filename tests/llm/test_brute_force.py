@@ -10,7 +10,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paylens.llm import preference_format, quality_rules, source_mix
