@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from paylens.sources import flatten_chain_documents, materialize, parse_export_lines, read_transaction_documents, unnest_child
+from paylens.sources import flatten_chain_documents, materialize, parse_export_texts, read_transaction_documents, unnest_child
 
 # A made-up transfer document in the document store's export format.
 DOCUMENT = {
@@ -83,7 +83,7 @@ def test_export_lines_are_whole_or_quarantined(spark):
               "", "  ", None, "stray", "{}", "null", text + "}", text + "]", json.dumps(dict(DOCUMENT, _id=None)),
               json.dumps(dict(DOCUMENT, updatedAt={"$date": None})), json.dumps(dict(DOCUMENT, createdAt={"$date": "soon"}))]
     lines = spark.createDataFrame(list(enumerate(bodies)), "lineid long, body string")
-    rows = parse_export_lines(lines).orderBy("lineid").collect()
+    rows = parse_export_texts(lines).orderBy("lineid").collect()
     assert [r.lineid for r in rows if r.is_valid] == [0, 1]
     assert rows[0].sources == ["S1", "s2"] and rows[0].amount == "1500000" and str(rows[0].minedtimestamp).endswith(".123000")
     assert rows[1].sources == [] and rows[1].destinations is None and rows[1].minedtimestamp is None
