@@ -82,6 +82,14 @@ def test_exact_duplicates_match_brute_force(spark, block):
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found) == want
 
 
+def test_long_texts_are_named_in_few_rounds(spark):
+    text = "".join(random.Random(13).choices("abc", k=4000))
+    names = exact_dedup.text_names(_docs(spark, [(1, text), (2, text), (3, text[1:]), (4, "a")]), block_bytes=10).collect()
+    found = {r.doc_id: (r.level, r.name) for r in names}
+    assert found[1] == found[2] != found[3]
+    assert max(level for level, _ in found.values()) <= 2  # 400 blocks
+
+
 def test_exact_duplicates_of_no_documents(spark):
     assert exact_dedup.exact_duplicates(_docs(spark, [(1, "a")]).limit(0)).collect() == []
 
