@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.stored import stored
 from paylens.llm.words import run_hashes, utf8_texts
-from paylens.session import shared_dir
 
 BITS = 256
 # Bits in which a block may differ when fingerprints are looked up by it.
@@ -81,7 +81,6 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     ``doc_id`` come last in the order; rows with equal ``doc_id`` follow each other by
     text. Other columns are ignored, and an empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.desc_nulls_last("doc_id"), F.asc("text")]
 
@@ -126,12 +125,15 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """A checkpoint of ``df`` that frees the disk of its shuffles, here all texts, at once."""
+    """``df`` as a table of its own; the files of its shuffles, here all texts, are removed at once.
+
+    Spark looks at the setting when a query is made, which for a write is here and for a checkpoint is earlier.
+    """
     conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name, "false")
+    before = conf.get(name)
     conf.set(name, "true")
     try:
-        return df.checkpoint()
+        return stored(df)
     finally:
         conf.set(name, before)
 

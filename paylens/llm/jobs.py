@@ -52,7 +52,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, compared with an edited text and the next document."""
-    prints = document_fingerprints.edit_fingerprints(_documents(spark, root)).checkpoint()
+    prints = document_fingerprints.edit_fingerprints(_documents(spark, root))
     return prints.join(document_fingerprints.close_fingerprints(prints), "fingerprint").select(*prints.columns, "n_close")
 
 

@@ -172,6 +172,17 @@ def test_edited_texts_and_next_documents(docs, texts):
     assert len({found[i].fingerprint for i, t in text.items() if t == text[3]}) == 1
 
 
+def test_fingerprints_leave_no_texts_in_shuffle_files(spark):
+    rng = random.Random(9)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20000))) for i in range(100)]
+    folder = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: {f.getName(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(folder.getAllFiles())}
+    before = held()
+    found = document_fingerprints.edit_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(n for name, n in held().items() if name.startswith("shuffle") and name not in before) < 100_000
+    assert found.count() == len(rows)
+
+
 def test_close_fingerprints_match_brute_force(spark):
     rng, prints = random.Random(8), set()
     for _ in range(12):
